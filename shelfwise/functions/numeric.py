@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # quotient of two such values is decimal(38,12).
 OPERAND = "decimal(26,6)"
 _COUNT = "decimal(20,0)"
-_HUNDRED = F.lit(100).cast("decimal(3,0)")
 
 
 def quotient(num: Column, den: Column, operand: str = OPERAND) -> Column:
@@ -26,7 +25,7 @@ def quotient(num: Column, den: Column, operand: str = OPERAND) -> Column:
 
 def percent(num: Column, den: Column, operand: str = OPERAND) -> Column:
     """100 * num / den as an exact decimal; NULL on a zero divisor."""
-    return quotient(num.cast(operand) * _HUNDRED, den, operand)
+    return quotient(num.cast(operand) * F.lit(100).cast("decimal(3,0)"), den, operand)
 
 
 def mean_of(total: Column, n: Column, total_type: str = OPERAND) -> Column:

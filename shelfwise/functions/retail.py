@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HUNDREDTH = F.lit(Decimal("0.01"))
 
 
 def net_revenue() -> Column:
@@ -16,7 +15,7 @@ def net_revenue() -> Column:
     The discount is a percent and is used as given, also outside 0-20.  NULL
     when any operand is NULL.
     """
-    return F.col("price") * (F.lit(100) - F.col("discount")) * F.col("units_sold") * _HUNDREDTH
+    return F.col("price") * (F.lit(100) - F.col("discount")) * F.col("units_sold") * F.lit(Decimal("0.01"))
 
 
 def gross_revenue() -> Column:
