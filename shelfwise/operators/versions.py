@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 @dataclass
 class Versions:
     """current: one row per key with the winning values.  conflicts: keys whose
-    differing rows tie at the top ordering, with that ordering's first part."""
+    differing rows tie at the top ordering, with that ordering's first part.
+    retained: the rows that must be kept to merge further batches exactly:
+    the top row of each key, or both extreme top rows of a conflict."""
 
     current: DataFrame
     conflicts: DataFrame
+    retained: DataFrame
 
 
 def latest_versions(
@@ -47,4 +50,12 @@ def latest_versions(
     same = lo_vals.eqNullSafe(hi_vals)
     current = agg.where(same).select(*key, *[F.col(f"_lo.{c}").alias(c) for c in values if c not in key])
     conflicts = agg.where(~same).select(*key, F.col("_hi._o0").alias("top_order"))
-    return Versions(current=current, conflicts=conflicts)
+    kept = [c for c in values if c not in key]
+    both = F.array_distinct(
+        F.array(
+            F.struct(*[F.col(f"_lo.{c}").alias(c) for c in kept]),
+            F.struct(*[F.col(f"_hi.{c}").alias(c) for c in kept]),
+        )
+    )
+    retained = agg.select(*key, F.explode(both).alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in kept])
+    return Versions(current=current, conflicts=conflicts, retained=retained)
