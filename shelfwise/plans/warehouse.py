@@ -262,11 +262,16 @@ def upsert_versions(spark: SparkSession, table: str, candidates: DataFrame) -> V
         .parquet(table)
     )
     batch.unpersist()
-    return read_versions(spark, table)
+    return read_versions(spark, table, months)
 
 
-def read_versions(spark: SparkSession, table: str) -> Versions:
-    return reduce_versions(spark.read.parquet(table).drop("obs_month"))
+def read_versions(spark: SparkSession, table: str, months: list[str] | None = None) -> Versions:
+    """The versions stored at ``table``, optionally only some observation
+    months (partition pruning keeps the rest unread)."""
+    rows = spark.read.parquet(table)
+    if months is not None:
+        rows = rows.where(F.col("obs_month").isin(months))
+    return reduce_versions(rows.drop("obs_month"))
 
 
 def merge_observation_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
