@@ -159,6 +159,18 @@ def publish_star_schema(schema: StarSchema, target: str, register_views: bool =
     return Publication(published=True, target=target, violations=violations, tables=published)
 
 
+def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dim_products(validate_feed(read_observations(spark, source_dir)).valid)
+
+
+def dim_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dim_stores(validate_feed(read_observations(spark, source_dir)).valid)
+
+
+def dim_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dim_dates(validate_feed(read_observations(spark, source_dir)).valid, read_holidays(spark, source_dir))
+
+
 def ingest_daily_observations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the landed feed into a fresh staging table and quarantine
     and return the staging table."""
