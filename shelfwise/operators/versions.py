@@ -40,21 +40,22 @@ def latest_versions(
     """
     lo_order = [(F.lit(0) - o).alias(f"_o{i}") for i, o in enumerate(order)]
     hi_order = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    vals = [F.col(c) for c in values]
+    vals = F.struct(*[F.col(c) for c in values]).alias("v")
     agg = rows.groupBy(*key).agg(
-        F.min(F.struct(*lo_order, *vals)).alias("_lo"),
-        F.max(F.struct(*hi_order, *vals)).alias("_hi"),
+        F.min(F.struct(*lo_order, vals)).alias("_lo"),
+        F.max(F.struct(*hi_order, vals)).alias("_hi"),
     )
-    lo_vals = F.struct(*[F.col(f"_lo.{c}").alias(c) for c in values])
-    hi_vals = F.struct(*[F.col(f"_hi.{c}").alias(c) for c in values])
-    same = lo_vals.eqNullSafe(hi_vals)
-    current = agg.where(same).select(*key, *[F.col(f"_lo.{c}").alias(c) for c in values if c not in key])
+    # The values are compared as one nested struct: a condition over each
+    # field, renamed later, would make the optimizer derive a constraint per
+    # combination of renamed fields.
+    same = F.col("_lo.v").eqNullSafe(F.col("_hi.v"))
+    current = agg.where(same).select(*key, *[F.col(f"_lo.v.{c}").alias(c) for c in values if c not in key])
     conflicts = agg.where(~same).select(*key, F.col("_hi._o0").alias("top_order"))
     kept = [c for c in values if c not in key]
     both = F.array_distinct(
         F.array(
-            F.struct(*[F.col(f"_lo.{c}").alias(c) for c in kept]),
-            F.struct(*[F.col(f"_hi.{c}").alias(c) for c in kept]),
+            F.struct(*[F.col(f"_lo.v.{c}").alias(c) for c in kept]),
+            F.struct(*[F.col(f"_hi.v.{c}").alias(c) for c in kept]),
         )
     )
     retained = agg.select(*key, F.explode(both).alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in kept])

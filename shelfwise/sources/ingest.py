@@ -32,6 +32,15 @@ def _typed(raw: DataFrame, field: T.StructField) -> Column:
     return src.try_cast(field.dataType)
 
 
+def _named(raw: DataFrame, field: T.StructField) -> Column:
+    """The typed column under its own name.  A column already of its type is
+    passed through without a rename: the optimizer derives one more copy of
+    the validity condition for every renamed column it mentions."""
+    if dict(raw.dtypes)[field.name] == field.dataType.simpleString():
+        return F.col(field.name)
+    return _typed(raw, field).alias(field.name)
+
+
 def _check(raw: DataFrame, field: T.StructField) -> Column:
     src = F.col(field.name)
     ok = src.isNull() | _typed(raw, field).isNotNull()
@@ -45,9 +54,7 @@ def validate_feed(raw: DataFrame, schema: T.StructType = FEED_SCHEMA) -> Staged:
     """Split landed rows into typed valid rows and quarantined rows."""
     reason = F.coalesce(*[F.when(~_check(raw, f), F.lit(f.name)) for f in schema.fields])
     checked = raw.withColumn("_reason", reason)
-    valid = checked.where(F.col("_reason").isNull()).select(
-        *[_typed(raw, f).alias(f.name) for f in schema.fields]
-    )
+    valid = checked.where(F.col("_reason").isNull()).select(*[_named(raw, f) for f in schema.fields])
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         *[F.col(f.name).cast("string").alias(f.name) for f in schema.fields],
         F.col("_reason").alias("reject_reason"),
