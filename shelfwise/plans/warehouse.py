@@ -253,6 +253,8 @@ def upsert_versions(spark: SparkSession, table: str, candidates: DataFrame) -> V
     partitioned by observation month.  Only the months a batch touches are
     read and rewritten, with dynamic partition overwrite, so a batch costs
     the size of the months it touches and re-applying it changes nothing.
+    Returns the versions of the touched months only; ``read_versions``
+    without months gives the whole table.
     """
     batch = candidates.withColumn("obs_month", F.date_format("date", "yyyy-MM")).cache()
     months = [r[0] for r in batch.select("obs_month").distinct().collect()]
@@ -291,4 +293,5 @@ def merge_observation_corrections_job(spark: SparkSession, source_dir: str) -> D
     it and return the current observation of every key."""
     table = f"{new_work_dir(spark, 'observations')}/versions"
     upsert_versions(spark, table, feed_candidates(read_observations(spark, source_dir)))
-    return upsert_versions(spark, table, correction_candidates(read_corrections(spark, source_dir))).current
+    upsert_versions(spark, table, correction_candidates(read_corrections(spark, source_dir)))
+    return read_versions(spark, table).current
