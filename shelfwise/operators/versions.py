@@ -37,10 +37,14 @@ def latest_versions(
 
     ``order`` are non-NULL integral columns, compared left to right; the
     greatest wins.  ``values`` are the columns of the winning row to keep.
+    The aggregate sorts by ``key``, so its output is ordered by ``key`` as
+    given: a leading partition column spares a partitioned write its sort.
     """
     lo_order = [(F.lit(0) - o).alias(f"_o{i}") for i, o in enumerate(order)]
     hi_order = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    vals = F.struct(*[F.col(c) for c in values]).alias("v")
+    kept = [c for c in values if c not in key]
+    # Key columns are equal within a group, so only the rest are compared.
+    vals = F.struct(*[F.col(c) for c in kept]).alias("v")
     agg = rows.groupBy(*key).agg(
         F.min(F.struct(*lo_order, vals)).alias("_lo"),
         F.max(F.struct(*hi_order, vals)).alias("_hi"),
@@ -49,9 +53,8 @@ def latest_versions(
     # field, renamed later, would make the optimizer derive a constraint per
     # combination of renamed fields.
     same = F.col("_lo.v").eqNullSafe(F.col("_hi.v"))
-    current = agg.where(same).select(*key, *[F.col(f"_lo.v.{c}").alias(c) for c in values if c not in key])
+    current = agg.where(same).select(*key, *[F.col(f"_lo.v.{c}").alias(c) for c in kept])
     conflicts = agg.where(~same).select(*key, F.col("_hi._o0").alias("top_order"))
-    kept = [c for c in values if c not in key]
     both = F.array_distinct(
         F.array(
             F.struct(*[F.col(f"_lo.v.{c}").alias(c) for c in kept]),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import seasons_table, with_holiday_flag
@@ -233,11 +233,18 @@ def _order():
     return [F.unix_micros("ingested_at"), F.col("_src"), F.col("_cid")]
 
 
-def reduce_versions(candidates: DataFrame) -> Versions:
-    """Latest version per key; a winning void removes the key."""
-    v = latest_versions(candidates, OBSERVATION_KEY, _order(), _VERSION_VALUES)
+def reduce_versions(candidates: DataFrame, key: list[str] = OBSERVATION_KEY) -> Versions:
+    """Latest version per key; a winning void removes the key.  ``key`` may
+    lead with columns that follow from the observation key (a partition
+    column); they are kept in ``retained`` only."""
+    v = latest_versions(candidates, key, _order(), _VERSION_VALUES)
     current = v.current.where(~F.col("is_void")).select(*FEED_COLUMNS)
-    return Versions(current=current, conflicts=v.conflicts, retained=v.retained)
+    conflicts = v.conflicts.select(*OBSERVATION_KEY, "top_order")
+    return Versions(current=current, conflicts=conflicts, retained=v.retained)
+
+
+def _obs_month() -> Column:
+    return F.date_format("date", "yyyy-MM")
 
 
 def merge_observation_corrections(feed: DataFrame, corrections: DataFrame) -> Versions:
@@ -256,26 +263,26 @@ def upsert_versions(spark: SparkSession, table: str, candidates: DataFrame) -> V
     Returns the versions of the touched months only; ``read_versions``
     without months gives the whole table.
     """
-    batch = candidates.withColumn("obs_month", F.date_format("date", "yyyy-MM")).cache()
-    months = [r[0] for r in batch.select("obs_month").distinct().collect()]
+    batch = candidates.withColumn("obs_month", _obs_month())
+    # One row per calendar month; the scan reads the date column only.
+    months = [r[0] for r in candidates.select(_obs_month()).distinct().collect()]
     if not months:
-        batch.unpersist()
         return read_versions(spark, table)
-    merged = batch.drop("obs_month")
+    merged = batch
     try:
-        existing = spark.read.parquet(table).where(F.col("obs_month").isin(months)).drop("obs_month")
+        existing = spark.read.parquet(table).where(F.col("obs_month").isin(months))
         merged = merged.unionByName(existing)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-    kept = reduce_versions(merged).retained.withColumn("obs_month", F.date_format("date", "yyyy-MM"))
+    # Grouping by month first leaves the rows in month order for the writer.
+    kept = reduce_versions(merged, ["obs_month", *OBSERVATION_KEY]).retained
     (
         kept.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_month")
         .parquet(table)
     )
-    batch.unpersist()
     return read_versions(spark, table, months)
 
 
