@@ -23,7 +23,8 @@ class Versions:
     """current: one row per key with the winning values.  conflicts: keys whose
     differing rows tie at the top ordering, with that ordering's first part.
     retained: the rows that must be kept to merge further batches exactly:
-    the top row of each key, or both extreme top rows of a conflict."""
+    the top row of each key, or both extreme top rows of a conflict, with
+    ``tied`` true on the rows of a conflict."""
 
     current: DataFrame
     conflicts: DataFrame
@@ -61,5 +62,7 @@ def latest_versions(
             F.struct(*[F.col(f"_hi.v.{c}").alias(c) for c in kept]),
         )
     )
-    retained = agg.select(*key, F.explode(both).alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in kept])
+    retained = agg.select(*key, F.explode(both).alias("_r"), (~same).alias("tied")).select(
+        *key, *[F.col(f"_r.{c}").alias(c) for c in kept], "tied"
+    )
     return Versions(current=current, conflicts=conflicts, retained=retained)

@@ -270,7 +270,7 @@ def upsert_versions(spark: SparkSession, table: str, candidates: DataFrame) -> V
         return read_versions(spark, table)
     merged = batch
     try:
-        existing = spark.read.parquet(table).where(F.col("obs_month").isin(months))
+        existing = spark.read.parquet(table).where(F.col("obs_month").isin(months)).drop("tied")
         merged = merged.unionByName(existing)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
@@ -288,11 +288,21 @@ def upsert_versions(spark: SparkSession, table: str, candidates: DataFrame) -> V
 
 def read_versions(spark: SparkSession, table: str, months: list[str] | None = None) -> Versions:
     """The versions stored at ``table``, optionally only some observation
-    months (partition pruning keeps the rest unread)."""
+    months (partition pruning keeps the rest unread).
+
+    The table holds each key's winner, or its tied rows flagged ``tied``, so
+    current rows and conflicts are filtered scans with no aggregation.
+    """
     rows = spark.read.parquet(table)
     if months is not None:
         rows = rows.where(F.col("obs_month").isin(months))
-    return reduce_versions(rows.drop("obs_month"))
+    current = rows.where(~F.col("tied") & ~F.col("is_void")).select(*FEED_COLUMNS)
+    conflicts = (
+        rows.where(F.col("tied"))
+        .select(*OBSERVATION_KEY, F.unix_micros("ingested_at").alias("top_order"))
+        .distinct()
+    )
+    return Versions(current=current, conflicts=conflicts, retained=rows.drop("obs_month"))
 
 
 def merge_observation_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
