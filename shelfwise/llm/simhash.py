@@ -149,13 +149,15 @@ def link_tiles(a: np.ndarray, b: np.ndarray | None, radius: int) -> tuple[np.nda
     return values[linked], values[forest.parent[linked]]
 
 
-def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = 32768) -> DataFrame:
+def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = 16384) -> DataFrame:
     """Links (a, b) that connect every two of the distinct fingerprints in
     column ``fingerprint`` whose distance is at most ``radius``, directly or
-    through others."""
+    through others.  A tile travels as one row; tiles grow beyond ``tile_rows``
+    where there would be more than about a thousand of them."""
     spark = prints.sparkSession
     cells = prints.groupBy(_cell(F.col("fingerprint")).alias("cell")).count().toPandas()  # 17^4 rows at most
     cell, size = cells["cell"].to_numpy(np.int64), cells["count"].to_numpy(np.int64)
+    tile_rows = max(tile_rows, int(size.sum()) // 1000)
     places, low, high = [], [], []
     for tile in lay_tiles(cell, size, tile_rows):
         counts, parts = _counts_of(cell[tile]), -(-int(size[tile].sum()) // tile_rows)
@@ -173,18 +175,16 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = 32768) ->
     tile = (F.col("first") + F.pmod(F.xxhash64("fingerprint"), F.col("parts"))).cast("int")
 
     def compare(table: pa.Table) -> pa.Table:
-        values = table.column("fingerprint").to_numpy().view(np.uint64)
-        side = table.column("side").to_numpy()
-        a, b = values[side == 0], values[side == 1]
-        if side.any() and not (len(a) and len(b)):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        found = link_tiles(a, b if len(b) else None, radius)
+        sides = dict(zip(table.column("side").to_pylist(), table.column("fingerprints"), strict=True))
+        a, b = (sides[i].values.to_numpy().view(np.uint64) if i in sides else None for i in (0, 1))
+        found = link_tiles(a, b, radius) if a is not None else (np.zeros(0, np.uint64),) * 2
         return pa.table({k: v.view(np.int64) for k, v in zip("ab", found)})
 
     return (
-        placed.select("fingerprint", tile.alias("tile"))
+        placed.groupBy(tile.alias("tile"))
+        .agg(F.collect_list("fingerprint").alias("fingerprints"))
         .join(partners, "tile")
-        .select("pair", "side", "fingerprint")
+        .select("pair", "side", "fingerprints")
         .groupBy("pair")
         .applyInArrow(compare, "a long, b long")
     )
