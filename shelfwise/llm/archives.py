@@ -196,6 +196,7 @@ def write_archives(
     )
     samples = rows.select(F.substring("payload", 1, 16384).alias("part")).limit(dictionary_pages).collect()
     dictionary = _dictionary([bytes(r.part) for r in samples if r.part])
+    lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
     revisits(rows, least_revisit_bytes).write.parquet(f"{folder}/revisits")
     again = spark.read.parquet(f"{folder}/revisits")
     marked = (
@@ -206,7 +207,6 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary)
         writer = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
-        lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
         task, number, frames, size, count = TaskContext.get().partitionId(), 0, [lead], 0, 0
 
         def flush() -> pa.RecordBatch:
@@ -225,6 +225,8 @@ def write_archives(
             yield flush()
 
     marked.mapInArrow(write, "file string, records long").write.parquet(f"{folder}/files")
+    if not samples:  # without pages no task writes a file; an archive without records is one
+        write_once(f"{folder}/archives", "pages.warc.zst", lead)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

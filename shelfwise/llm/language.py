@@ -163,8 +163,9 @@ def identify_languages(
     folder = new_work_dir(spark, "languages")
     rows.mapInArrow(read, schema).write.parquet(folder)
     found = spark.read.parquet(folder)
-    vote = F.array_position("evidence", F.array_max("evidence")) - 1
-    priors = _host_priors(found.where("n_letters >= 20").select("host", vote.alias("vote")), len(languages), strength)
+    # Texts too short to vote still make their host known, so it follows its domain.
+    vote = F.when(F.col("n_letters") >= 20, F.array_position("evidence", F.array_max("evidence")) - 1).otherwise(-1)
+    priors = _host_priors(found.select("host", vote.alias("vote")), len(languages), strength)
     names = F.array(*map(F.lit, languages))
     told, other = math.log(trust), math.log((1 - trust) / max(len(languages) - 1, 1))
 

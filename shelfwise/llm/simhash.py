@@ -74,7 +74,7 @@ def _counts_of(cells: np.ndarray) -> np.ndarray:
 def lay_tiles(cells: np.ndarray, sizes: np.ndarray, tile_rows: int) -> list[np.ndarray]:
     """Split cells (by index) at weighted medians of their widest count until a
     tile has at most ``tile_rows`` fingerprints or is a single cell."""
-    counts, tiles, open_ = _counts_of(cells), [], [np.arange(len(cells))]
+    counts, tiles, open_ = _counts_of(cells), [], [np.arange(len(cells))] if len(cells) else []
     while open_:
         part = open_.pop()
         spread = np.ptp(counts[part], axis=0)
