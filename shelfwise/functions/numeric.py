@@ -9,6 +9,8 @@ end, so results do not depend on partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,10 +63,19 @@ def variance_pop_exact(col: Column | str) -> Column:
     return F.try_divide((n * ss - s * s).cast("double"), (n * n).cast("double"))
 
 
+def rounded_quotient(num: Column, den: Column) -> Column:
+    """num / den for whole numbers, rounded once, half away from zero, to two
+    decimals: the hundredths come from whole-number division, so no digit is
+    lost before.  NULL when den is 0 or either is NULL."""
+    n, d = num.cast("decimal(38,0)"), F.nullif(den.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    size = F.call_function("div", F.abs(n) * 200 + F.abs(d), F.abs(d) * 2)
+    hundredths = size * F.signum(n).cast("long") * F.signum(d).cast("long")
+    return (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)")
+
+
 def product_ratio(a: Column, c: Column, b: Column) -> Column:
-    """a * c / b for integer aggregates, exact to six fractional digits.
+    """a * c / b for integer aggregates, rounded once to two decimals.
 
-    Used where a ratio divides by a mean (a / (b / c)); the product a * c can
-    need more integer digits than a longer quotient allows.
+    Used where a ratio divides by a mean: a / (b / c).
     """
-    return F.try_divide(a.cast("decimal(20,0)") * c.cast("decimal(18,0)"), b.cast("decimal(20,0)"))
+    return rounded_quotient(a.cast("decimal(20,0)") * c.cast("decimal(18,0)"), b)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import season_of_date, season_of_month, with_holiday_flag
-from shelfwise.functions.numeric import exact_mean, mean_of, percent, round2
+from shelfwise.functions.numeric import exact_mean, mean_of, percent, round2, rounded_quotient
 from shelfwise.functions.retail import forecast_error
 from shelfwise.sources.feed import read_holidays, read_observations
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import season_of_date
@@ -26,9 +26,17 @@ from shelfwise.sources.feed import read_observations
 REVENUE = "decimal(38,4)"
 
 
-def _category_set() -> F.Column:
+def _sums_with_categories(observations: DataFrame, by: list[str | Column], sums: dict[str, Column]) -> DataFrame:
+    """Sums per group, and the set of categories seen there as ``_cats``.
+
+    Feed rows are first summed per group and category, which hashes them; the
+    set is then collected from those few sums only.
+    """
+    first = observations.groupBy(*by, "category").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    names = first.columns[: len(by)]
     # A struct keeps a NULL category in the set; collect_set drops bare NULLs.
-    return F.collect_set(F.struct(F.col("category"))).alias("_cats")
+    cats = F.collect_set(F.struct(F.col("category"))).alias("_cats")
+    return first.groupBy(*names).agg(*[F.sum(n).alias(n) for n in sums], cats)
 
 
 def _explode_categories(df: DataFrame, cats: str = "_cats") -> DataFrame:
@@ -64,12 +72,8 @@ def product_revenue_share(observations: DataFrame) -> DataFrame:
 
 
 def _category_revenue(observations: DataFrame) -> DataFrame:
-    per_product = (
-        observations.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.sum(net_revenue()).alias("_rev"), _category_set())
-    )
-    return _explode_categories(per_product)
+    known = observations.where(F.col("product_id").isNotNull())
+    return _explode_categories(_sums_with_categories(known, ["product_id"], {"_rev": net_revenue()}))
 
 
 def category_revenue_share(observations: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def region_product_share(observations: DataFrame) -> DataFrame:
 def _region_category(observations: DataFrame) -> DataFrame:
     """Rows (region, product_id, category, _rev): each region-product revenue
     joined to every category of the product."""
-    per = observations.groupBy("region", "product_id").agg(F.sum(net_revenue()).alias("_rev"), _category_set())
+    per = _sums_with_categories(observations, ["region", "product_id"], {"_rev": net_revenue()})
     cats = _product_categories(per)
     joined = per.where(F.col("product_id").isNotNull()).drop("_cats").join(cats, on="product_id")
     return _explode_categories(joined, "_all_cats")
@@ -162,11 +166,8 @@ def product_movement_class(observations: DataFrame, fast: float = 105.39, slow:
 
     The mean is compared unrounded: sum >= fast * count is exact on decimals.
     """
-    per = (
-        observations.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.sum("units_sold").alias("_sum"), F.count("units_sold").alias("_n"), _category_set())
-    )
+    sold = {"_sum": F.col("units_sold"), "_n": F.col("units_sold").isNotNull().cast("long")}
+    per = _sums_with_categories(observations.where(F.col("product_id").isNotNull()), ["product_id"], sold)
     fast_lim = F.lit(Decimal(str(fast))) * F.col("_n")
     slow_lim = F.lit(Decimal(str(slow))) * F.col("_n")
     label = (
@@ -196,9 +197,8 @@ def product_seasonal_sales(observations: DataFrame) -> DataFrame:
 
 def category_seasonal_sales(observations: DataFrame) -> DataFrame:
     """Units and net revenue per category (via the product dimension) and season."""
-    per = observations.groupBy("product_id", season_of_date().alias("season")).agg(
-        F.sum("units_sold").alias("_units"), F.sum(net_revenue()).alias("_rev"), _category_set()
-    )
+    sold = {"_units": F.col("units_sold"), "_rev": net_revenue()}
+    per = _sums_with_categories(observations, ["product_id", season_of_date().alias("season")], sold)
     cats = _product_categories(per)
     dated = per.where(F.col("product_id").isNotNull() & F.col("season").isNotNull()).drop("_cats")
     joined = _explode_categories(dated.join(cats, on="product_id"), "_all_cats")

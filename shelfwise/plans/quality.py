@@ -62,11 +62,10 @@ def product_category_conflicts(observations: DataFrame) -> DataFrame:
     """Products carrying two or more distinct categories (exact text)."""
     return (
         observations.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "category")
+        .agg(F.count("category").alias("n_rows"))
         .groupBy("product_id")
-        .agg(
-            F.array_sort(F.collect_set("category")).alias("categories"),
-            F.count("category").alias("n_rows"),
-        )
+        .agg(F.array_sort(F.collect_set("category")).alias("categories"), F.sum("n_rows").alias("n_rows"))
         .withColumn("n_categories", F.size("categories").cast("bigint"))
         .where(F.col("n_categories") >= 2)
         .select("product_id", "n_categories", "categories", "n_rows")

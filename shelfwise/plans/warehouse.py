@@ -9,19 +9,22 @@ otherwise nothing is written and the violations are returned.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.calendar import seasons_table, with_holiday_flag
 from shelfwise.functions.retail import forecast_error, net_revenue, price_gap
 from shelfwise.operators.versions import Versions, latest_versions
 from shelfwise.plans import inventory
 from shelfwise.plans.quality import foreign_key_violations, primary_key_violations
-from shelfwise.schema import FACT_BASE_COLUMNS, FEED_COLUMNS, OBSERVATION_KEY
+from shelfwise.schema import FACT_BASE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, OBSERVATION_KEY
 from shelfwise.sources.feed import read_corrections, read_holidays, read_observations
 from shelfwise.sources.ingest import load_staging, validate_feed
+from shelfwise.sources.months import read_months, replace_months
 from shelfwise.sources.workspace import new_work_dir
 
 # Inventory views registered over a published fact, by view name.
@@ -252,37 +255,35 @@ def merge_observation_corrections(feed: DataFrame, corrections: DataFrame) -> Ve
     return reduce_versions(observation_candidates(feed, corrections))
 
 
+_VERSION_SCHEMA = T.StructType([
+    *FEED_SCHEMA.fields,
+    T.StructField("_src", T.IntegerType()),
+    T.StructField("_cid", T.LongType()),
+    T.StructField("is_void", T.BooleanType()),
+    T.StructField("tied", T.BooleanType()),
+])
+
+
 def upsert_versions(spark: SparkSession, table: str, candidates: DataFrame) -> Versions:
     """Merge candidate rows into a version table at ``table``.
 
     The table keeps, per key, the rows needed to merge later batches exactly
     (the winner, or both extreme rows of a conflict, voids included) and is
     partitioned by observation month.  Only the months a batch touches are
-    read and rewritten, with dynamic partition overwrite, so a batch costs
-    the size of the months it touches and re-applying it changes nothing.
+    read and replaced (see ``sources.months``), so a batch costs the size of
+    the months it touches, re-applying it changes nothing, and a stop half way
+    leaves the table as it was.
     Returns the versions of the touched months only; ``read_versions``
     without months gives the whole table.
     """
-    batch = candidates.withColumn("obs_month", _obs_month())
     # One row per calendar month; the scan reads the date column only.
     months = [r[0] for r in candidates.select(_obs_month()).distinct().collect()]
     if not months:
         return read_versions(spark, table)
-    merged = batch
-    try:
-        existing = spark.read.parquet(table).where(F.col("obs_month").isin(months)).drop("tied")
-        merged = merged.unionByName(existing)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    existing = read_months(spark, table, _VERSION_SCHEMA, months).drop("tied")
+    merged = candidates.withColumn("obs_month", _obs_month()).unionByName(existing)
     # Grouping by month first leaves the rows in month order for the writer.
-    kept = reduce_versions(merged, ["obs_month", *OBSERVATION_KEY]).retained
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("obs_month")
-        .parquet(table)
-    )
+    replace_months(reduce_versions(merged, ["obs_month", *OBSERVATION_KEY]).retained, table, months)
     return read_versions(spark, table, months)
 
 
@@ -293,9 +294,7 @@ def read_versions(spark: SparkSession, table: str, months: list[str] | None = No
     The table holds each key's winner, or its tied rows flagged ``tied``, so
     current rows and conflicts are filtered scans with no aggregation.
     """
-    rows = spark.read.parquet(table)
-    if months is not None:
-        rows = rows.where(F.col("obs_month").isin(months))
+    rows = read_months(spark, table, _VERSION_SCHEMA, months)
     current = rows.where(~F.col("tied") & ~F.col("is_void")).select(*FEED_COLUMNS)
     conflicts = (
         rows.where(F.col("tied"))
@@ -307,8 +306,11 @@ def read_versions(spark: SparkSession, table: str, months: list[str] | None = No
 
 def merge_observation_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the feed into a fresh version table, upsert the corrections into
-    it and return the current observation of every key."""
+    it and return the current observation of every key.  Keys whose versions
+    conflict are listed in a table beside it."""
     table = f"{new_work_dir(spark, 'observations')}/versions"
     upsert_versions(spark, table, feed_candidates(read_observations(spark, source_dir)))
     upsert_versions(spark, table, correction_candidates(read_corrections(spark, source_dir)))
-    return read_versions(spark, table).current
+    merged = read_versions(spark, table)
+    merged.conflicts.write.parquet(f"{os.path.dirname(table)}/conflicts")
+    return merged.current

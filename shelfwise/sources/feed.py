@@ -10,9 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfwise.schema import FEED_SCHEMA
 
+# Holds the text of a CSV line whose fields don't match the columns.
+MALFORMED = "_malformed"
+
 
 def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
@@ -37,15 +41,14 @@ def read_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_sales_data(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed feed files with the declared schema, without inference.
 
-    Parquet files carry their own types and are read as they are; CSV files
-    are read with every column as text so that the typed staging step can
-    tell a bad value from a missing one (see ``sources.ingest``).
+    CSV files are read with every column as text, so that the typed staging
+    step can tell a bad value from a missing one (see ``sources.ingest``), and
+    lines with too few or too many fields keep their text in a last column.
     """
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return spark.read.schema(FEED_SCHEMA).parquet(path)
     if fmt == "csv":
-        from pyspark.sql import types as T
-
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in FEED_SCHEMA])
-        return spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        text_schema = T.StructType([T.StructField(n, T.StringType()) for n in [*FEED_SCHEMA.fieldNames(), MALFORMED]])
+        reader = spark.read.schema(text_schema).option("header", True).option("columnNameOfCorruptRecord", MALFORMED)
+        return reader.option("mode", "PERMISSIVE").csv(path)
     raise ValueError(f"unsupported format: {fmt}")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from shelfwise.functions.retail import net_revenue, understocked
 from shelfwise.plans.warehouse import feed_candidates, read_versions, reduce_versions, upsert_versions
 from shelfwise.schema import FEED_SCHEMA
 from shelfwise.sources.feed import table_path
+from shelfwise.sources.months import read_months, replace_months
 from shelfwise.sources.workspace import new_work_dir
 
 LATE_HOURS = 72
@@ -31,9 +33,8 @@ LATE_HOURS = 72
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landing folder (or one landed file) with
     the declared feed schema."""
-    path = landing
-    if os.path.isfile(landing):
-        path = os.path.join(os.path.dirname(landing), "{" + os.path.basename(landing) + "}")
+    # A pattern serves a landed file as well as a folder, wherever it is stored.
+    path = os.path.join(os.path.dirname(landing), "{" + os.path.basename(landing) + "}")
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -55,23 +56,9 @@ def _months(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect() if r[0] is not None]
 
 
-def _overwrite_months(df: DataFrame, table: str) -> None:
-    (
-        df.withColumn("obs_month", F.date_format("date", "yyyy-MM"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("obs_month")
-        .parquet(table)
-    )
-
-
-def _read_result(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    try:
-        return spark.read.parquet(table).select(*columns)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _replace_result(df: DataFrame, table: str, months: list[str]) -> None:
+    """``df`` becomes the whole result of ``months``, also where it is empty."""
+    replace_months(df.withColumn("obs_month", F.date_format("date", "yyyy-MM")), table, months)
 
 
 # Latest version of every key, continuously.
@@ -90,7 +77,9 @@ def observations_to_fact(spark: SparkSession, landing: str, work: str, max_files
 
 def stream_observations_to_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "observations_stream")
-    return observations_to_fact(spark, table_path(source_dir, "daily_observations"), work).current
+    versions = observations_to_fact(spark, table_path(source_dir, "daily_observations"), work)
+    versions.conflicts.write.parquet(f"{work}/conflicts")
+    return versions.current
 
 
 # Running net revenue per store and day, on-time rows only.
@@ -128,12 +117,12 @@ def stream_store_daily_revenue(
         months = _months(rows)
         if months:
             upsert_versions(s, versions, rows)
-            _overwrite_months(store_daily_revenue(read_versions(s, versions, months).current), result)
+            _replace_result(store_daily_revenue(read_versions(s, versions, months).current), result, months)
         rows.unpersist()
 
     _run(read_feed_stream(spark, landing, max_files_per_trigger), process, f"{work}/checkpoint")
-    out = _read_result(spark, result, DAILY_COLUMNS)
-    return out if out is not None else store_daily_revenue_batch(spark.createDataFrame([], FEED_SCHEMA))
+    empty = store_daily_revenue(spark.createDataFrame([], FEED_SCHEMA))
+    return read_months(spark, result, empty.schema).select(*DAILY_COLUMNS)
 
 
 def stream_store_daily_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,12 +154,12 @@ def stream_understock_alerts(
         months = _months(rows)
         if months:
             upsert_versions(s, versions, rows)
-            _overwrite_months(understock_alerts(read_versions(s, versions, months).current), alerts)
+            _replace_result(understock_alerts(read_versions(s, versions, months).current), alerts, months)
         rows.unpersist()
 
     _run(read_feed_stream(spark, landing, max_files_per_trigger), process, f"{work}/checkpoint")
-    out = _read_result(spark, alerts, ALERT_COLUMNS)
-    return out if out is not None else understock_alerts_batch(spark.createDataFrame([], FEED_SCHEMA))
+    empty = understock_alerts(spark.createDataFrame([], FEED_SCHEMA))
+    return read_months(spark, alerts, empty.schema).select(*ALERT_COLUMNS)
 
 
 def stream_understock_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,8 +204,12 @@ def stream_landing_lag_monitor(
         .start()
     )
     query.awaitTermination()
-    out = _read_result(spark, result, LAG_COLUMNS)
-    return out if out is not None else landing_lag(spark.createDataFrame([], FEED_SCHEMA))
+    try:
+        return spark.read.parquet(result).select(*LAG_COLUMNS)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return landing_lag(spark.createDataFrame([], FEED_SCHEMA))
 
 
 def stream_landing_lag_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.plans.warehouse import feed_candidates, reduce_versions
+from shelfwise.schema import FEED_SCHEMA
+from shelfwise.sources import months
 from shelfwise.sources.feed import read_observations
 from shelfwise.streaming import feed_stream
 
@@ -124,3 +127,42 @@ def test_landing_lag_resumes(spark, landed):
     got = feed_stream.stream_landing_lag_monitor(spark, landing, work, max_files_per_trigger=1)
     _same(got.select(*feed_stream.LAG_COLUMNS), expected.select(*feed_stream.LAG_COLUMNS))
     assert sum(r["n_rows"] for r in got.collect()) == feed.count()
+
+
+def _made_rows(spark, rows):
+    """Feed rows made up here: date, store, product, stock, units, landing time."""
+    names = ["date", "store_id", "product_id", "inventory_level", "units_sold", "ingested_at"]
+    text = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    kinds = {f.name: f.dataType for f in FEED_SCHEMA}
+    cols = [(F.col(n) if n in names else F.lit("5" if n in ("price", "discount") else None)).cast(kinds[n]).alias(n) for n in kinds]
+    return text.select(*cols)
+
+
+def test_cleared_months_become_empty(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    first = _made_rows(spark, [("2023-03-01", "S1", "P1", "1", "9", "2023-03-01 08:00:00")])
+    first.write.mode("append").parquet(landing)
+    alerts = lambda: feed_stream.stream_understock_alerts(spark, landing, f"{root}/alerts").count()
+    revenue = lambda: feed_stream.stream_store_daily_revenue(spark, landing, f"{root}/revenue").count()
+    assert (alerts(), revenue()) == (1, 1)
+    # A newer version has enough stock; then two versions tie.
+    _made_rows(spark, [("2023-03-01", "S1", "P1", "10", "9", "2023-03-01 09:00:00")]).write.mode("append").parquet(landing)
+    assert (alerts(), revenue()) == (0, 1)
+    _made_rows(spark, [("2023-03-01", "S1", "P1", "10", "8", "2023-03-01 09:00:00")]).write.mode("append").parquet(landing)
+    assert (alerts(), revenue()) == (0, 0)
+
+
+def test_a_stop_before_the_switch_changes_nothing(spark, monkeypatch):
+    table = os.path.join(tempfile.mkdtemp(prefix="months-"), "t")
+    rows = lambda v: spark.createDataFrame([("2023-01", v)], "obs_month string, v int")
+    months.replace_months(rows(1), table, ["2023-01"])
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        frame = spark.range(1).selectExpr("'2023-01' AS obs_month", "2 AS v")
+        with pytest.raises(RuntimeError):
+            months.replace_months(frame, table, ["2023-01"])
+    read = lambda: [r.v for r in months.read_months(spark, table, rows(1).schema).collect()]
+    assert read() == [1]
+    months.replace_months(rows(3), table, ["2023-01"])
+    assert read() == [3]

@@ -9,7 +9,9 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.functions.numeric import product_ratio
 from shelfwise.plans import warehouse
 from shelfwise.schema import FEED_COLUMNS, FEED_SCHEMA
 from shelfwise.sources.feed import load_sales_data, read_holidays, read_observations
@@ -36,9 +38,26 @@ def test_ingest_keeps_every_row_and_reloads_nothing(spark, data_root, folder):
     assert again.valid.count() == n_valid and again.quarantine.count() == n_bad
 
 
+def test_ingest_resumes_after_a_stop_between_its_writes(spark, sf001):
+    raw = read_observations(spark, sf001)
+    work = tempfile.mkdtemp(prefix="ingest-test-")
+    staged = validate_feed(raw)
+    staged.valid.write.parquet(f"{work}/staging")  # the load stopped here
+    tables = load_staging(staged, f"{work}/staging", f"{work}/quarantine")
+    assert tables.quarantine.count() > 0
+    assert tables.valid.count() + tables.quarantine.count() == raw.count()
+
+
+def test_ratios_round_once(spark):
+    rows = spark.createDataFrame([(10_049_999, 1, 10_000_000), (-5, 1, 1000), (1, 1, 0), (None, 1, 1)], "a long, c long, b long")
+    got = rows.select(product_ratio(*(F.col(c) for c in "acb")).cast("double")).collect()
+    assert [r[0] for r in got] == [1.0, -0.01, None, None]
+
+
 def test_ingest_text_file_quarantines_first_bad_column(spark):
     # Made-up landed rows: a good one, a bad date, a bad integer and an
     # over-long product id (11 characters), each with a later bad value too.
+    # Then a price with a third decimal, a date with a time, and a short line.
     header = ",".join(FEED_COLUMNS)
     good = "2023-01-05,S001,P0001,Toys,North,100,5,10,6.50,9.99,10,Sunny,true,10.49,Winter,2023-01-06 01:00:00,f1.csv"
     lines = [
@@ -48,6 +67,9 @@ def test_ingest_text_file_quarantines_first_bad_column(spark):
         "2023-13-45,S001,P0001,Toys,North,x,5,10,6.50,9.99,10,Sunny,true,10.49,Winter,2023-01-06 01:00:00,f1.csv",
         "2023-01-05,S001,P0002,Toys,North,1.5,5,10,6.50,abc,10,Sunny,true,10.49,Winter,2023-01-06 01:00:00,f1.csv",
         "2023-01-05,S001,P0000000003,Toys,North,7,5,10,6.50,9.99,ten,Sunny,true,10.49,Winter,2023-01-06 01:00:00,f1.csv",
+        good.replace("9.99", "9.999"),
+        good.replace("2023-01-05", "2023-01-05 07:00:00"),
+        "2023-01-05,S001",
         ",,,,,,,,,,,,,,,,f1.csv",
         "2023-01-05,S001,P0004,Électronique,North,7,5,10,6.50,9.99,10,Sunny,false,10.49,Winter,2023-01-06 01:00:00,f1.csv",
     ]
@@ -56,7 +78,7 @@ def test_ingest_text_file_quarantines_first_bad_column(spark):
         f.write("\n".join(lines) + "\n")
     staged = validate_feed(load_sales_data(spark, folder, fmt="csv"))
     reasons = sorted(r["reject_reason"] for r in staged.quarantine.collect())
-    assert reasons == ["date", "inventory_level", "product_id"]
+    assert reasons == ["date", "date", "inventory_level", "malformed line", "price", "product_id"]
     valid = staged.valid.collect()
     assert len(valid) == 4
     assert staged.valid.schema == FEED_SCHEMA
@@ -108,7 +130,6 @@ def test_publication_writes_and_replaces(spark, sf0001):
     # Keep the latest row per key and one category per product so that every
     # key holds.
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     current = warehouse.reduce_versions(warehouse.feed_candidates(raw)).current
     current = current.withColumn("category", F.min("category").over(Window.partitionBy("product_id")))
@@ -122,7 +143,7 @@ def test_publication_writes_and_replaces(spark, sf0001):
     assert all(p.startswith("year=") for p in os.listdir(f"{target}/sales") if not p.startswith(("_", ".")))
     again = warehouse.publish_star_schema(schema, target)
     assert again.published and again.tables["sales"].count() == n
-    assert spark.table("inventory_dashboard").count() >= 0
+    assert spark.table("inventory_dashboard").count() == current.select("product_id").distinct().count()
     assert spark.table("seasons").count() == 12
 
 
