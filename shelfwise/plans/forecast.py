@@ -138,6 +138,36 @@ def holiday_sales_lift(observations: DataFrame, holidays: DataFrame) -> DataFram
     )
 
 
+def discount_forecast_error_correlation(observations: DataFrame) -> DataFrame:
+    """Pearson correlation of discount and signed forecast error, over all rows
+    and per product.
+
+    It follows from exact sums of whole numbers (errors in hundredths), so the
+    overall row is the sum of the product rows and a constant column is
+    recognised as such; its correlation is NULL.
+    """
+    x, y = (c.cast("decimal(18,0)") for c in (F.col("discount"), forecast_error() * 100))
+    products = {"_x": x, "_y": y, "_xx": x * x, "_yy": y * y, "_xy": x * y}
+    sums = [F.sum(n).cast("decimal(38,0)").alias(n) for n in products]
+    known = observations.where(F.col("discount").isNotNull() & forecast_error().isNotNull())
+    per = known.select("product_id", *[c.cast("decimal(28,0)").alias(n) for n, c in products.items()]).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *sums
+    )
+    both = per.select(F.lit("product").alias("scope"), "*").unionByName(
+        per.agg(F.sum("n_rows").alias("n_rows"), *sums).where("n_rows > 0").select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("product_id"), "*")
+    )
+
+    def spread(a: str, b: str, ab: str) -> Column:
+        return (F.col("n_rows").cast("decimal(18,0)") * F.col(ab) - F.col(a) * F.col(b)).cast("double")
+
+    scale = F.sqrt(spread("_x", "_x", "_xx")) * F.sqrt(spread("_y", "_y", "_yy"))
+    return both.select("scope", "product_id", "n_rows", F.try_divide(spread("_x", "_y", "_xy"), scale).alias("correlation"))
+
+
+def discount_forecast_error_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return discount_forecast_error_correlation(read_observations(spark, source_dir))
+
+
 def forecast_calendar_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_calendar_trend(read_observations(spark, source_dir), read_holidays(spark, source_dir))
 

@@ -208,6 +208,35 @@ def category_seasonal_sales(observations: DataFrame) -> DataFrame:
     )
 
 
+def merged_label_revenue_share(observations: DataFrame) -> DataFrame:
+    """Net revenue per category and per region, all spellings of a name taken
+    as one: case, accents and outer white space don't matter.
+
+    ``label`` is the most frequent spelling.  Rows are summed per exact pair of
+    spellings first, so the collation is applied to those few sums only.
+    """
+    exact = observations.groupBy("category", "region").agg(F.sum(net_revenue()).alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("spelling")) for d in ("category", "region")])
+    spelled = (
+        exact.select(F.explode(values).alias("_v"), "_rev", "_n").select("_v.*", "_rev", "_n")
+        .groupBy("dimension", "spelling").agg(F.sum("_rev").alias("_rev"), F.sum("_n").alias("_n"))
+    )
+    name = F.collate(F.regexp_replace("spelling", r"^\s+|\s+$", ""), "UNICODE_CI_AI")
+    merged = spelled.groupBy("dimension", name.alias("_name")).agg(
+        F.min(F.struct((-F.col("_n")).alias("n"), F.col("spelling").alias("spelling"))).alias("_top"),
+        F.count("spelling").alias("spellings"), F.sum("_rev").alias("_rev"),
+    )
+    total = exact.agg(F.sum("_rev").alias("_total"))
+    return merged.crossJoin(F.broadcast(total)).select(
+        "dimension", F.col("_top.spelling").alias("label"), "spellings", round2(F.col("_rev")).alias("revenue"),
+        round2(percent(F.col("_rev"), F.col("_total"))).alias("percent_of_total_revenue"),
+    )
+
+
+def merged_label_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return merged_label_revenue_share(read_observations(spark, source_dir))
+
+
 def _region_product_units(observations: DataFrame) -> DataFrame:
     return observations.groupBy("region", "product_id").agg(
         F.sum("units_sold").cast("bigint").alias("total_units_sold")

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("daily_observations", "observation_corrections", "holiday_calendar")
+TABLES = ("daily_observations", "observation_corrections", "holiday_calendar", "purchase_orders", "supplier_deliveries")
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "shelfwise", "plans", "sql")
 
 
@@ -53,7 +53,7 @@ def _key(row):
     return tuple(out)
 
 
-def _close(a, b) -> bool:
+def _close(a, b, a_cent: bool = True) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -62,11 +62,11 @@ def _close(a, b) -> bool:
             return True
         # Rounded values: DuckDB rounds the binary double, this library the
         # exact decimal, so a tie can land one cent apart.
-        return abs(a - b) <= 0.0100001 and abs(a * 100 - round(a * 100)) < 1e-6 and abs(b * 100 - round(b * 100)) < 1e-6
+        return a_cent and abs(a - b) <= 0.0100001 and abs(a * 100 - round(a * 100)) < 1e-6 and abs(b * 100 - round(b * 100)) < 1e-6
     if isinstance(a, Decimal) or isinstance(b, Decimal):
         return Decimal(a) == Decimal(b)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, a_cent) for x, y in zip(a, b))
     return a == b
 
 
@@ -82,7 +82,7 @@ def compare(spark_df, source_dir: str, sql: str, max_cent_ties: float = 0.01):
     ties = 0
     for g, r in zip(got, ref):
         assert _close(g, r), f"row differs:\n spark  {g}\n duckdb {r}"
-        if g != r:
+        if not _close(g, r, a_cent=False):
             ties += 1
     assert ties <= max(1, max_cent_ties * len(got)), f"{ties} rows differ by a cent"
     return len(got)
