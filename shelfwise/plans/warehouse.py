@@ -20,10 +20,10 @@ from shelfwise.functions.calendar import seasons_table, with_holiday_flag
 from shelfwise.functions.retail import forecast_error, net_revenue, price_gap
 from shelfwise.operators.versions import Versions, latest_versions
 from shelfwise.plans import inventory
-from shelfwise.plans.quality import foreign_key_violations, primary_key_violations
+from shelfwise.plans.quality import foreign_key_violations, primary_key_violations, product_category_conflicts
 from shelfwise.schema import FACT_BASE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, OBSERVATION_KEY
 from shelfwise.sources.feed import read_corrections, read_holidays, read_observations
-from shelfwise.sources.ingest import load_staging, validate_feed
+from shelfwise.sources.ingest import load_staging, reject_reason, validate_feed
 from shelfwise.sources.months import read_months, replace_months
 from shelfwise.sources.workspace import new_work_dir
 
@@ -143,7 +143,7 @@ def publish_star_schema(schema: StarSchema, target: str, register_views: bool =
     """Write the schema under ``target`` if no key is violated, replacing any
     earlier tables; register the inventory views over the published fact."""
     spark = schema.fact.sparkSession
-    violations = key_violations(schema).cache()
+    violations = key_violations(schema)
     if violations.limit(1).count() > 0:
         return Publication(published=False, target=target, violations=violations)
     tables = {"products": schema.products, "stores": schema.stores, "dates": schema.dates, "seasons": schema.seasons}
@@ -162,6 +162,56 @@ def publish_star_schema(schema: StarSchema, target: str, register_views: bool =
     return Publication(published=True, target=target, violations=violations, tables=published)
 
 
+def store_schema(schema: StarSchema, folder: str) -> StarSchema:
+    """The schema written once and read back, so that checks and publication
+    see the stored tables instead of computing them again."""
+    spark, stored = schema.fact.sparkSession, {}
+    for name in ("fact", "products", "stores", "dates", "seasons"):
+        getattr(schema, name).write.parquet(f"{folder}/{name}")
+        stored[name] = spark.read.parquet(f"{folder}/{name}")
+    return StarSchema(**stored)
+
+
+def usual_categories(rows: DataFrame) -> DataFrame:
+    """One row per product: its most frequent category, the first in code-point
+    order of equally frequent ones, NULL if it has none."""
+    counts = rows.groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.when(F.col("category").isNotNull(), F.struct(-F.col("_n"), "category")))
+    return counts.groupBy("product_id").agg(best["category"].alias("category"))
+
+
+def valid_corrections(corrections: DataFrame) -> DataFrame:
+    """Restatements whose row is valid, and voids whose key is."""
+    rows = corrections.select(*FEED_COLUMNS, "correction_id", "is_void")
+    whole = reject_reason(rows, FEED_SCHEMA)
+    keys = reject_reason(rows, T.StructType([f for f in FEED_SCHEMA.fields if f.name in OBSERVATION_KEY]))
+    return rows.where(F.when(F.col("is_void"), keys).otherwise(whole).isNull())
+
+
+def publish_clean_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star schema of current versions and return its fact.
+
+    Corrections are merged into the valid feed rows and every product keeps its
+    most frequent category, so all keys hold whatever dirt the feed carries.
+    Rejected rows, conflicting keys and products with several categories are
+    written beside the published tables.
+    """
+    work = new_work_dir(spark, "clean_star_schema")
+    staged = validate_feed(read_observations(spark, source_dir))
+    staged.quarantine.write.parquet(f"{work}/quarantine")
+    merged = merge_observation_corrections(staged.valid, valid_corrections(read_corrections(spark, source_dir)))
+    merged.conflicts.write.parquet(f"{work}/conflicts")
+    merged.current.write.parquet(f"{work}/current")
+    current = spark.read.parquet(f"{work}/current")
+    product_category_conflicts(current).write.parquet(f"{work}/category_conflicts")
+    schema = build_star_schema(current, read_holidays(spark, source_dir))
+    schema.products = usual_categories(current)
+    published = publish_star_schema(store_schema(schema, f"{work}/checked"), f"{work}/published")
+    if not published.published:
+        raise RuntimeError(f"keys are violated: {published.violations.take(5)}")
+    return published.tables["sales"]
+
+
 def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_products(validate_feed(read_observations(spark, source_dir)).valid)
 
@@ -186,8 +236,10 @@ def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the schema from the valid feed rows, try to publish it to a fresh
     folder and return the fact."""
     raw = validate_feed(read_observations(spark, source_dir)).valid
-    schema = build_star_schema(raw, read_holidays(spark, source_dir))
-    publish_star_schema(schema, new_work_dir(spark, "star_schema"))
+    work = new_work_dir(spark, "star_schema")
+    schema = store_schema(build_star_schema(raw, read_holidays(spark, source_dir)), f"{work}/checked")
+    result = publish_star_schema(schema, f"{work}/published")
+    result.violations.write.parquet(f"{work}/violations")
     return schema.fact
 
 

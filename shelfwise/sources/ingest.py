@@ -57,13 +57,17 @@ def _check(raw: DataFrame, field: T.StructField) -> Column:
     return ok
 
 
-def validate_feed(raw: DataFrame, schema: T.StructType = FEED_SCHEMA) -> Staged:
-    """Split landed rows into typed valid rows and quarantined rows."""
+def reject_reason(raw: DataFrame, schema: T.StructType) -> Column:
+    """The first column of a row that fails its check, or NULL."""
     checks = [F.when(~_check(raw, f), F.lit(f.name)) for f in schema.fields]
     if MALFORMED in raw.columns:
         checks.insert(0, F.when(F.col(MALFORMED).isNotNull(), F.lit("malformed line")))
-    reason = F.coalesce(*checks)
-    checked = raw.withColumn("_reason", reason)
+    return F.coalesce(*checks)
+
+
+def validate_feed(raw: DataFrame, schema: T.StructType = FEED_SCHEMA) -> Staged:
+    """Split landed rows into typed valid rows and quarantined rows."""
+    checked = raw.withColumn("_reason", reject_reason(raw, schema))
     valid = checked.where(F.col("_reason").isNull()).select(*[_named(raw, f) for f in schema.fields])
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         *[F.col(f.name).cast("string").alias(f.name) for f in schema.fields],

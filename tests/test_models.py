@@ -192,6 +192,10 @@ def test_pool_based_selection_ranks_by_disagreement(spark, sf001):
     got = demand.pool_based_sample_selection_job(spark, sf001).collect()
     assert [r["selection_rank"] for r in got] == list(range(1, len(got) + 1))
     assert len(got) == 500
-    d = [r["disagreement"] for r in got]
-    assert all(a >= b for a, b in zip(d, d[1:]))
+    # The most disputed first, and no series twice before each had its turn.
+    series = [(r["store_id"], r["product_id"]) for r in got]
+    first = [r["disagreement"] for r in got[: len(set(series))]]
+    assert len(set(series[: len(first)])) == len(first) >= 100
+    assert all(a >= b for a, b in zip(first, first[1:]))
+    assert len({p for _, p in series}) >= 40
     assert all(r["date"].year != 2022 for r in got)

@@ -163,3 +163,20 @@ def test_dim_dates_holiday_flag(spark, data_root, folder):
               AND coalesce(length(weather_condition), 0) <= 50 AND coalesce(length(seasonality), 0) <= 20"""
     ).fetchall()
     assert got == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_schema_publishes_every_current_key(spark, data_root, folder):
+    fact = warehouse.publish_clean_star_schema_job(spark, os.path.join(data_root, folder))
+    keys = fact.select("date", "store_id", "product_id")
+    n = fact.count()
+    assert n == keys.dropna().distinct().count() > 0
+    products = spark.table("products")
+    assert products.count() == products.select("product_id").distinct().count() == fact.select("product_id").distinct().count()
+    assert spark.table("inventory_dashboard").count() == products.count()
+
+
+def test_usual_category(spark):
+    rows = [("P1", "b"), ("P1", "b"), ("P1", "a"), ("P2", "b"), ("P2", "B"), ("P3", None), ("P4", None), ("P4", None), ("P4", "x")]
+    got = warehouse.usual_categories(spark.createDataFrame(rows, "product_id string, category string")).collect()
+    assert {r.product_id: r.category for r in got} == {"P1": "b", "P2": "B", "P3": None, "P4": "x"}
