@@ -134,7 +134,7 @@ def holiday_sales_lift(observations: DataFrame, holidays: DataFrame) -> DataFram
         "category",
         round2(mean_of(F.col("_hs"), F.col("_hc"))).alias("holiday_avg_units"),
         round2(mean_of(F.col("_rs"), F.col("_rc"))).alias("regular_avg_units"),
-        F.when(F.col("_hc") > 0, round2(F.try_divide(num, den))).alias("lift_percent"),
+        F.when(F.col("_hc") > 0, rounded_quotient(num, den).cast("double")).alias("lift_percent"),
     )
 
 

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import mean_of, quotient, round2
+from shelfwise.functions.numeric import mean_of, round2
 from shelfwise.functions.retail import short_of_forecast, understocked
 from shelfwise.sources.feed import read_observations
 

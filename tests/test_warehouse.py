@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import product_ratio
-from shelfwise.plans import warehouse
+from shelfwise.plans import forecast, warehouse
 from shelfwise.schema import FEED_COLUMNS, FEED_SCHEMA
 from shelfwise.sources.feed import load_sales_data, read_holidays, read_observations
 from shelfwise.sources.ingest import load_staging, validate_feed
@@ -54,6 +54,16 @@ def test_ratios_round_once(spark):
     assert [r[0] for r in got] == [1.0, -0.01, None, None]
 
 
+def test_holiday_lift_rounds_once(spark):
+    # Made-up sales whose exact lift is 0.0049999 percent.
+    rows = spark.createDataFrame(
+        [(dt.date(2023, 1, 1), "Toys", 1_000_049_999), (dt.date(2023, 1, 2), "Toys", 1_000_000_000)],
+        "date date, category string, units_sold int",
+    )
+    holidays = spark.createDataFrame([(dt.date(2023, 1, 1), "New Year", "national")], "holiday_date date, holiday_name string, holiday_kind string")
+    assert [r.lift_percent for r in forecast.holiday_sales_lift(rows, holidays).collect()] == [0.0]
+
+
 def test_ingest_text_file_quarantines_first_bad_column(spark):
     # Made-up landed rows: a good one, a bad date, a bad integer and an
     # over-long product id (11 characters), each with a later bad value too.
