@@ -189,14 +189,14 @@ def keep_identified(
     docs: DataFrame, id_col: str, text_col: str, declared: Column, host: Column, least_confidence: float = 0.5, **options
 ) -> DataFrame:
     """``docs`` without the rows whose text has no letters or whose language
-    stays uncertain.  All columns are kept; so are rows with a null id."""
+    stays uncertain.  All columns are kept."""
     spark = docs.sparkSession
     found = identify_languages(docs, id_col, text_col, declared, host, **options)
     folder = new_work_dir(spark, "unidentified")
     out = found.where((F.col("n_letters") == 0) | F.col("language").isNull() | (F.col("confidence") < least_confidence))
     out.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct().write.parquet(folder)
     rejected = spark.read.parquet(folder)
-    same = (docs[id_col] == rejected["_id"]) & (F.xxhash64(docs[text_col]) == rejected["_key"])
+    same = docs[id_col].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs[text_col]) == rejected["_key"])
     return docs.join(rejected, same, "left_anti")
 
 

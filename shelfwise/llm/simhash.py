@@ -47,18 +47,23 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(id, fingerprint) per row; a null text counts as empty."""
+    """(id, text_key, fingerprint) per row; ``text_key`` is a hash of the text.
+    A null text counts as empty."""
     schema = T.StructType([
-        T.StructField("id", docs.schema[id_col].dataType), T.StructField("fingerprint", T.LongType())
+        T.StructField("id", docs.schema[id_col].dataType), T.StructField("text_key", T.LongType()),
+        T.StructField("fingerprint", T.LongType()),
     ])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(2).to_pylist()
             prints = pa.array([fingerprint(t or b"", shingle_words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), prints], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], prints], names=schema.names)
 
-    return docs.select(docs[id_col].alias("id"), docs[text_col].cast("binary").alias("text")).mapInArrow(compute, schema)
+    texts = docs.select(
+        docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_key"), docs[text_col].cast("binary").alias("text")
+    )
+    return texts.mapInArrow(compute, schema)
 
 
 def _cell(fp: Column) -> Column:
@@ -190,6 +195,26 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = 16384) ->
     )
 
 
+def _with_heads(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """(id, text_key, fingerprint, head) per row: ``head`` holds the id and text
+    key of the document that stands for the row's group, that with the smallest
+    id; a null id comes last."""
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "simhash")
+    with_fingerprints(docs, id_col, text_col, shingle_words).write.parquet(f"{folder}/prints")
+    prints = spark.read.parquet(f"{folder}/prints")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("head")
+    prints.groupBy("fingerprint").agg(first).write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    fingerprint_links(distinct.select("fingerprint"), radius).write.parquet(f"{folder}/links")
+    roots = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
+    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "head", F.coalesce("component", "fingerprint").alias("root")
+    )
+    heads = grouped.groupBy("root").agg(F.min("head").alias("head"))
+    return prints.join(grouped.select("fingerprint", "root").join(heads, "root").drop("root"), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, radius: int = 4
 ) -> DataFrame:
@@ -202,33 +227,33 @@ def near_duplicates(
     each give a row.  A null id is never a ``component_id``, unless its group
     has no other.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "simhash")
-    with_fingerprints(docs, id_col, text_col, shingle_words).write.parquet(f"{folder}/prints")
-    prints = spark.read.parquet(f"{folder}/prints")
-    prints.groupBy("fingerprint").agg(F.min("id").alias("first")).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    fingerprint_links(distinct.select("fingerprint"), radius).write.parquet(f"{folder}/links")
-    roots = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
-    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
-    )
-    heads = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(heads, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    found = _with_heads(docs, id_col, text_col, shingle_words, radius)
+    return found.select(F.col("id").alias(id_col), "fingerprint", F.col("head.id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id.
 
-    Rows with a null id stay.  All columns are kept.
+    A row with a null id stays only if its group has no other.  Where an id
+    repeats, its texts are told apart; repeated rows count as copies.  All
+    columns are kept.
     """
     spark = docs.sparkSession
-    found = near_duplicates(docs, id_col, text_col, **options)
+    found = _with_heads(docs, id_col, text_col, **options)
+    is_head = F.col("id").eqNullSafe(F.col("head.id")) & (F.col("text_key") == F.col("head.text_key"))
     folder = new_work_dir(spark, "simhash-copies")
-    found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct().write.parquet(folder)
+    found.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.bool_or(is_head).alias("_head"), F.count("*").alias("_n")
+    ).where("NOT _head OR _n > 1").write.parquet(folder)
     copies = spark.read.parquet(folder)
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+
+    def same(rows: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(rows["_id"]) & (F.xxhash64(docs[text_col]) == rows["_key"])
+
+    kept, repeated = docs.join(copies, same(copies), "left_anti"), copies.where("_head")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_duplicate_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

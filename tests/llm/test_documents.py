@@ -136,6 +136,15 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {first[c] for c in label} | {None}
 
 
+def test_one_row_stays_of_each_group_where_ids_repeat(spark):
+    """Ids 5 and null stand on different texts; one row is there three times."""
+    texts = [" ".join(random.Random(n).choices(WORDS["en"], k=200)) for n in range(5)]
+    rows = [(3, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[1]), (None, texts[1]), (None, texts[2]), *[(8, texts[3])] * 3, (9, texts[4])]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, head string").repartition(4)
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(3, texts[0]), (5, texts[1]), (None, texts[2]), (8, texts[3]), (9, texts[4])], key=str)
+
+
 @pytest.mark.parametrize("spread", [3, 64])
 def test_tiles_find_every_link(spark, spread):
     """Many fingerprints around few centres (one dense group), or anywhere."""
