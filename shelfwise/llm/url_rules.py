@@ -12,6 +12,7 @@ built-in functions run.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.workspace import new_work_dir
 
-BITS_PER_KEY = 12
+LEAST_BITS_PER_KEY = 12
 TESTS_PER_KEY = 4
 # The language sections that the crawl keeps and leaves out.
 SITE_RULES = (
@@ -61,9 +62,15 @@ class Filter:
         return [F.pmod(first + step * i + i * i, F.lit(n_bits)) for i in range(TESTS_PER_KEY)]
 
     @classmethod
-    def of(cls, keys: DataFrame, count: int, seed: int) -> Filter:
-        """Encode ``count`` keys.  The driver holds 12 bits for each of them."""
-        n_bytes = max(8, -(-count * BITS_PER_KEY // 8))
+    def of(cls, keys: DataFrame, count: int, others: int, seed: int) -> Filter:
+        """Encode ``count`` keys, to be told from ``others`` more.
+
+        The filter is wide enough to let through about as many others as it
+        encodes, so the next one is no larger: no filter grows with the corpus,
+        but for the fourth root that this width takes.
+        """
+        width = max(LEAST_BITS_PER_KEY, math.ceil(TESTS_PER_KEY * (others / count) ** (1 / TESTS_PER_KEY)))
+        n_bytes = max(8, -(-count * width // 8))
         set_bits = keys.select(F.explode(F.array(*cls.positions(F.col("key"), 8 * n_bytes, seed))).alias("at"))
         by_byte = set_bits.groupBy((F.col("at") / 8).cast("int").alias("byte")).agg(
             F.bit_or(F.pow(F.lit(2), F.pmod("at", F.lit(8))).cast("int")).alias("value")
@@ -88,9 +95,10 @@ def build_cascade(keys: DataFrame) -> list[Filter]:
     """Filters that tell ``listed`` keys from the others of ``keys`` (distinct)."""
     levels: list[Filter] = []
     left, other = keys.where("listed"), keys.where("NOT listed")
+    others = other.count()
     while count := left.count():
-        levels.append(Filter.of(left, count, len(levels)))
-        left, other = other.where(levels[-1].has(F.col("key"))), left
+        levels.append(Filter.of(left, count, others, len(levels)))
+        left, other, others = other.where(levels[-1].has(F.col("key"))), left, count
     return levels
 
 

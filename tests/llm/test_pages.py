@@ -76,6 +76,13 @@ def test_cascade_is_exact(spark):
     assert keys.where(url_rules.is_listed(keys["key"], levels) != keys["listed"]).count() == 0
 
 
+def test_filters_do_not_grow_with_unlisted_keys(spark):
+    keys = spark.range(400_000).selectExpr("concat('host', id, '/') AS key", "id % 40000 = 0 AS listed")
+    levels = url_rules.build_cascade(keys)
+    assert max(len(level.bits) for level in levels) < 200
+    assert keys.where(url_rules.is_listed(keys["key"], levels) != keys["listed"]).count() == 0
+
+
 def test_conversations_read_back(spark):
     """Texts made up to hold marks, backslashes and line ends."""
     rng = random.Random(2)
