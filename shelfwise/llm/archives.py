@@ -201,7 +201,8 @@ def write_archives(
     again = spark.read.parquet(f"{folder}/revisits")
     marked = (
         rows.withColumn("digest", F.sha2("payload", 256)).join(again, ["id", "digest"], "left")
-        .select("id", "url", "payload", "first")
+        # In a fixed order, so a task that runs again writes the same files.
+        .sortWithinPartitions("id", "digest", "url").select("id", "url", "payload", "first")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

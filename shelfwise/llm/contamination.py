@@ -48,14 +48,19 @@ class Grams:
 
     size: int
     word_ids: dict[bytes, int] = field(default_factory=dict)
-    items: dict[tuple[int, ...], set] = field(default_factory=dict)
+    items: dict[tuple[int, ...], set | frozenset] = field(default_factory=dict)
     hashes: dict[int, np.ndarray] = field(default_factory=dict)
 
     def add(self, item: object, text: bytes) -> None:
         words = words_of(text)
         ids = [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words]
+        alone = frozenset([item])  # shared by all n-grams that only this item has
         for i in range(max(len(ids) - self.size, 0) + 1 if ids else 0):
-            self.items.setdefault(tuple(ids[i : i + self.size]), set()).add(item)
+            held = self.items.setdefault(gram := tuple(ids[i : i + self.size]), alone)
+            if isinstance(held, set):
+                held.add(item)
+            elif item not in held:
+                self.items[gram] = {*held, item}
 
     def seal(self) -> Grams:
         by_size: dict[int, list] = {}

@@ -128,7 +128,8 @@ def write_token_files(
     without ``end_id`` has no token: its row has length 0 and no file.
     Repeated rows and null ids are written like any other; other columns are
     ignored.  The manifest is stored beside the files, so reading it does not
-    write them again.
+    write them again.  It names the files that count: a task lost half way may
+    leave others.
     """
     path = tokenizer or default_tokenizer()
     schema = T.StructType([
@@ -143,14 +144,14 @@ def write_token_files(
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, block = load_encoder(path), TaskContext.get().partitionId(), 0
+        encode, task, block = load_encoder(path), TaskContext.get(), 0
         held: list[tuple] = []
         tokens = 0
 
         def flush() -> pa.RecordBatch:
             nonlocal held, tokens, block
             full = [h for h in held if len(h[3])]
-            name = f"tokens-{task:06d}-{block:05d}.npz"
+            name = f"tokens-{task.partitionId():06d}-{block:05d}-{task.taskAttemptId()}.npz"
             rows = offsets = np.zeros(0, np.int64)
             if full:
                 content, rows, offsets = block_bytes([h[3] for h in full], capacity)
