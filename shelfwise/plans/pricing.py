@@ -1,4 +1,5 @@
-"""Discounts and competitor prices: mean units and revenue per band or gap.
+"""Discounts and competitor prices: mean units and revenue per band or gap,
+and the price that earns the most.
 
 A discount outside every band, or NULL, forms a NULL band of its own rather
 than being dropped or forced into a band.
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import exact_mean, round2
 from shelfwise.functions.retail import DISCOUNT_BANDS, discount_band, net_revenue, price_gap, price_position
+from shelfwise.plans.warehouse import feed_candidates, reduce_versions
 from shelfwise.sources.feed import read_observations
 
 
@@ -51,6 +53,54 @@ def competitor_price_position(observations: DataFrame, near: int = 1, far: int =
     )
 
 
+def optimal_price_recommendation(feed: DataFrame) -> DataFrame:
+    """The net price at which each product's daily revenue per store peaks.
+
+    Demand is a line in the net price, whose slope compares days of the same
+    store and month only: busy stores and seasons don't pass for an effect of
+    the price.  The recommendation stays among usual prices, within two
+    standard deviations of the mean.  Where demand doesn't fall with the price
+    it is the highest of them; ``slope_t`` (the slope over its standard error)
+    tells how sure the reaction is.  One pass sums each store's month; all
+    else follows from these sums.
+    """
+    current = reduce_versions(feed_candidates(feed)).current
+    usable = current.where("units_sold >= 0 AND price > 0 AND discount BETWEEN 0 AND 99").select(
+        "product_id", "store_id", F.trunc("date", "month").alias("month"), F.col("units_sold").cast("double").alias("y"),
+        (F.col("price") * (100 - F.col("discount")) / 100).cast("double").alias("x"),
+    )
+    months = usable.groupBy("product_id", "store_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"), F.min("x").alias("low"), F.max("x").alias("high"),
+        F.sum(F.col("x") * F.col("x")).alias("squares"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("n", "x", "y", "squares", "sxx", "sxy", "syy")]
+    per = months.groupBy("product_id").agg(*sums, F.count(F.lit(1)).alias("months"), F.min("low").alias("low"), F.max("high").alias("high"))
+    # Sums of squares below this are rounding errors of a constant price.
+    slope = F.when(F.col("sxx") > 1e-9 * F.col("squares"), F.col("sxy") / F.col("sxx"))
+    price, units = F.col("x") / F.col("n"), F.col("y") / F.col("n")
+    usual = 2 * F.sqrt(F.greatest(F.col("squares") / F.col("n") - price * price, F.lit(0.0)))
+    fitted = per.select(
+        "*", slope.alias("slope"), price.alias("mean_price"), units.alias("mean_units"),
+        F.greatest("low", price - usual).alias("lowest"), F.least("high", price + usual).alias("highest"),
+    )
+    peak = F.when(F.col("slope") < 0, F.col("mean_price") / 2 - F.col("mean_units") / (2 * F.col("slope"))).otherwise(F.col("highest"))
+    best = F.round(F.greatest("lowest", F.least("highest", peak)), 2)
+    error = F.sqrt(F.try_divide(F.col("syy") - F.col("slope") * F.col("sxy"), (F.col("n") - F.col("months") - 1) * F.col("sxx")))
+    expected = F.col("mean_units") + F.coalesce("slope", F.lit(0.0)) * (F.col("recommended_price") - F.col("mean_price"))
+    return fitted.withColumn("recommended_price", best).select(
+        "product_id",
+        F.col("n").alias("n_rows"),
+        F.round("mean_price", 2).alias("mean_price"),
+        F.round("mean_units", 2).alias("mean_units"),
+        F.round("slope", 4).alias("slope"),
+        F.round(F.when(F.col("n") > F.col("months") + 1, F.try_divide(F.col("slope"), error)), 2).alias("slope_t"),
+        "recommended_price",
+        F.round(expected, 2).alias("expected_units"),
+        F.round(expected * F.col("recommended_price"), 2).alias("expected_revenue"),
+    )
+
+
 def discount_band_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return discount_band_performance(read_observations(spark, source_dir))
 
@@ -69,3 +119,7 @@ def store_product_discount_response_job(spark: SparkSession, source_dir: str) ->
 
 def competitor_price_position_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return competitor_price_position(read_observations(spark, source_dir))
+
+
+def optimal_price_recommendation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return optimal_price_recommendation(read_observations(spark, source_dir))
