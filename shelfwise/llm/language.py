@@ -1,6 +1,7 @@
 """Language identification by fusing independent evidence.
 
-A text's byte trigrams give a likelihood for each language.  To it are added
+A text's byte trigrams give a likelihood for each language, and one for none of
+them: that of letters in no order.  To it are added
 what the document declares about itself and a prior from where it comes from:
 the languages seen on its host, smoothed by those of its domain, its address
 suffix and the whole corpus.  Each level is a grouped aggregation of the
@@ -35,43 +36,71 @@ def language_code(declared: Column) -> Column:
     return F.when(code != "", code)
 
 
-def trigrams(text: bytes | None) -> np.ndarray:
-    """The hashed byte trigrams of a text."""
-    data = np.frombuffer(b" " + (text or b"").translate(_LETTERS) + b" ", np.uint8).astype(np.uint32)
-    mixed = (data[:-2] * 0x1F0F + data[1:-1]) * 0x2C1B + data[2:]
+def letters_of(text: bytes | None) -> np.ndarray:
+    """A text's words in lower case with a blank around each."""
+    words = (text or b"").translate(_LETTERS).split()
+    return np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
+
+
+def _bucket(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    mixed = (a.astype(np.uint32) * 0x1F0F + b) * 0x2C1B + c
     return (mixed * np.uint32(0x9E3779B1)) >> np.uint32(32 - 15)
 
 
+def trigrams(letters: np.ndarray) -> np.ndarray:
+    """The hashed trigrams of a text's letters."""
+    return _bucket(letters[:-2], letters[1:-1], letters[2:])
+
+
+def unordered(counts: np.ndarray) -> np.ndarray:
+    """Probabilities of trigram buckets if letters followed each other by
+    chance, from the counts of all bytes.  A tenth is spread evenly, for letters
+    that no labelled text has."""
+    used = np.unique(np.frombuffer(_LETTERS, np.uint8))
+    p = counts[used] / max(counts.sum(), 1)
+    a, b, c = np.meshgrid(used, used, used, indexing="ij", sparse=True)
+    chance = p[:, None, None] * p[:, None] * p
+    return 0.9 * np.bincount(_bucket(a, b, c).ravel(), chance.ravel(), BUCKETS) + 0.1 / BUCKETS
+
+
 @dataclass(frozen=True)
 class TextModel:
-    """Log-probabilities of trigram buckets, a column per language."""
+    """Log-probabilities of trigram buckets, a column per language and a last
+    one for texts in none of them."""
 
     languages: list[str]
     weights: np.ndarray
 
     def evidence(self, text: bytes | None) -> np.ndarray:
-        """The text's log-likelihood under each language."""
-        found = trigrams(text)
-        total = np.zeros(len(self.languages))
+        """The text's log-likelihood under each language, then under none."""
+        found = trigrams(letters_of(text))
+        total = np.zeros(len(self.languages) + 1)
         for i in range(0, len(found), CHUNK):
             total += self.weights[found[i : i + CHUNK]].sum(axis=0, dtype=np.float64)
         return total
 
 
 def fit_text_model(labelled: DataFrame, text_col: str, language: Column) -> TextModel:
-    """Count the trigrams of all texts by their declared language."""
+    """Count the trigrams of all texts by their declared language.
+
+    Each language is smoothed by letters in no order, so a trigram that it lacks
+    speaks for no language; a twentieth at least, for the names and codes that
+    any text may hold.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if code not in counts:
-                    counts[code] = np.zeros(BUCKETS, np.int64)
-                found = trigrams(text)
+                    counts[code] = np.zeros(BUCKETS + 256, np.int64)
+                letters = letters_of(text)
+                found = trigrams(letters)
                 if len(found) > BUCKETS // 4:
-                    counts[code] += np.bincount(found, minlength=BUCKETS)
+                    counts[code][:BUCKETS] += np.bincount(found, minlength=BUCKETS)
                 else:
                     np.add.at(counts[code], found, 1)
+                counts[code][BUCKETS:] += np.bincount(letters, minlength=256)
         for code, n in counts.items():
             at = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
@@ -79,18 +108,20 @@ def fit_text_model(labelled: DataFrame, text_col: str, language: Column) -> Text
             )
 
     rows = labelled.select(labelled[text_col].cast("binary").alias("text"), language.alias("code")).where("code IS NOT NULL AND text IS NOT NULL")
-    # One number for each language and bucket at most, whatever the corpus.
+    # One number for each language and bucket or byte at most, whatever the corpus.
     found = rows.mapInArrow(count, "code string, bucket int, n long").groupBy("code", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["code"].unique())
-    table = np.full((BUCKETS, len(languages)), 0.5)
-    table[found["bucket"], np.searchsorted(languages, found["code"])] += found["n"]
-    return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+    table = np.zeros((BUCKETS + 256, len(languages)))
+    table[found["bucket"], np.searchsorted(languages, found["code"])] = found["n"]
+    none = unordered(table[BUCKETS:].sum(axis=1))[:, None]
+    table = table[:BUCKETS] + np.maximum(BUCKETS / 2, table[:BUCKETS].sum(axis=0) / 20) * none
+    return TextModel(languages, np.log(np.hstack([table / table.sum(axis=0), none])).astype(np.float32))
 
 
-def _host_priors(votes: DataFrame, n_languages: int, strength: float) -> DataFrame:
-    """(host, prior): smoothed shares of the languages that texts of a host,
-    its domain, its suffix and the corpus voted for."""
-    names = [f"n{i}" for i in range(n_languages)]
+def _host_priors(votes: DataFrame, n_choices: int, strength: float) -> DataFrame:
+    """(host, prior): smoothed shares of the choices (the languages, then none)
+    that texts of a host, its domain, its suffix and the corpus voted for."""
+    names = [f"n{i}" for i in range(n_choices)]
     sums = [F.sum(n).alias(n) for n in names]
     hosts = votes.groupBy("host").agg(*[F.sum((F.col("vote") == i).cast("long")).alias(n) for i, n in enumerate(names)])
     hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"))
@@ -129,7 +160,8 @@ def identify_languages(
     and ``overlap`` discounts trigrams for sharing bytes.  Without a ``model``
     one is fitted on all declared languages.  Returns the id, ``text_key`` (a
     hash of the text), ``language``, ``confidence`` (its probability) and
-    ``n_letters``.  A null, empty or letterless text is judged by declaration and host
+    ``n_letters``.  The language is null where none of the declared ones explains
+    the text better than letters in no order do.  A null, empty or letterless text is judged by declaration and host
     alone.  Without any language declared in the corpus, languages are null.
     Repeated rows each give a row; other columns are ignored.
     """
@@ -155,7 +187,7 @@ def identify_languages(
         for batch in batches:
             texts = batch.column(4).to_pylist()
             letters = [len(t) - t.translate(_LETTERS).count(b" ") if t else 0 for t in texts]
-            evidence = [overlap * shared.value.evidence(t) if n else np.zeros(len(languages)) for t, n in zip(texts, letters, strict=True)]
+            evidence = [overlap * shared.value.evidence(t) if n else np.zeros(len(languages) + 1) for t, n in zip(texts, letters, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], pa.array(letters, pa.int64()), pa.array(evidence, pa.list_(pa.float64()))], names=schema.names
             )
@@ -165,15 +197,17 @@ def identify_languages(
     found = spark.read.parquet(folder)
     # Texts too short to vote still make their host known, so it follows its domain.
     vote = F.when(F.col("n_letters") >= 20, F.array_position("evidence", F.array_max("evidence")) - 1).otherwise(-1)
-    priors = _host_priors(found.select("host", vote.alias("vote")), len(languages), strength)
-    names = F.array(*map(F.lit, languages))
+    priors = _host_priors(found.select("host", vote.alias("vote")), len(languages) + 1, strength)
+    names = F.array(*map(F.lit, languages), F.lit(None))
     told, other = math.log(trust), math.log((1 - trust) / max(len(languages) - 1, 1))
+    chance = -math.log(len(languages))  # a text in no language may declare any
 
     def said(name: Column) -> Column:
         known = F.col("declared").isin(languages)
-        return F.when(~F.coalesce(known, F.lit(False)), 0.0).when(F.col("declared") == name, told).otherwise(other)
+        said_known = F.when(name.isNull(), chance).when(F.col("declared") == name, told).otherwise(other)
+        return F.when(F.coalesce(known, F.lit(False)), said_known).otherwise(0.0)
 
-    flat = F.array_repeat(F.lit(1.0 / len(languages)), len(languages))
+    flat = F.array_repeat(F.lit(1.0 / (len(languages) + 1)), len(languages) + 1)
     prior = F.transform(F.coalesce("prior", flat), lambda p: F.log(p))
     joined = found.join(priors, "host", "left")
     fused = F.zip_with(F.zip_with("evidence", prior, lambda a, b: a + b), F.transform(names, said), lambda a, b: a + b)
@@ -188,8 +222,8 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, id_col: str, text_col: str, declared: Column, host: Column, least_confidence: float = 0.5, **options
 ) -> DataFrame:
-    """``docs`` without the rows whose text has no letters or whose language
-    stays uncertain.  All columns are kept."""
+    """``docs`` without the rows whose text has no letters or is in no declared
+    language, or whose language stays uncertain.  All columns are kept."""
     spark = docs.sparkSession
     found = identify_languages(docs, id_col, text_col, declared, host, **options)
     folder = new_work_dir(spark, "unidentified")

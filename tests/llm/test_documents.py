@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 
@@ -244,6 +245,23 @@ def test_language_by_text_host_and_declaration(spark):
     assert set(found) - kept == {"told", "none"}
 
 
+def test_texts_in_no_declared_language_are_rejected(spark):
+    rng = random.Random(3)
+    columns = "key string, text string, lang string, host string"
+    known = [(f"{c}{i}", t, c, "src") for c in ("en", "fr") for i, t in enumerate(sentences(c, 1000, 1))]
+    # Made up for this test: a language that no label names, and noise.
+    strange = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)) for _ in range(4)]
+    strange += [" ".join(sentences("de", 5, i)) for i in range(4)]
+    strange += ["Все люди рождаются свободными и равными в своем достоинстве и правах", base64.b64encode(rng.randbytes(300)).decode()]
+    odd = [(f"odd{i}-{code}", t, code, "src") for i, t in enumerate(strange) for code in (None, "en")]
+    labelled, frame = spark.createDataFrame(known, columns), spark.createDataFrame(known + odd, columns)
+    model = language.fit_text_model(labelled, "text", labelled["lang"])
+    found = language.identify_languages(frame, "key", "text", frame["lang"], frame["host"], model=model).collect()
+    assert {r.key: r.language for r in found} == {k: c for k, _, c, _ in known} | {k: None for k, *_ in odd}
+    kept = language.keep_identified(frame, "key", "text", frame["lang"], frame["host"], model=model).collect()
+    assert {r.key for r in kept} == {k for k, *_ in known}
+
+
 def test_likelihood_prefers_held_out_text_to_shuffled(spark):
     rng = random.Random(4)
     known = [(i, t) for i, t in enumerate(sentences("en", 400, 1))]
