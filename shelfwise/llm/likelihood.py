@@ -3,8 +3,8 @@
 Each byte of a text is predicted from the bytes on both sides of it by a small
 network; the summed log-probabilities score the document.  All windows of all
 documents are counted by Spark, so training sees the whole corpus as distinct
-windows with weights.  Tasks train on their share of the windows and the
-driver averages the weights after each round.
+windows with weights.  Tasks train on their share of the occurrences, all of
+them in every round, and the driver averages the weights after each round.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from shelfwise.sources.workspace import new_work_dir
 REACH = 2  # bytes seen on either side
 PLACES = [i for i in range(2 * REACH + 1) if i != REACH]
 CHUNK = 2_000_000
+BATCH = 1024
+PIECE = 64  # occurrences of a window that are trained on at once
 Weights = dict[str, np.ndarray]
 
 
@@ -81,6 +83,14 @@ def count_windows(docs: DataFrame, text_col: str) -> DataFrame:
     return parts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def in_pieces(windows: DataFrame) -> DataFrame:
+    """(key, n, piece): counts above PIECE cut into even pieces, so that rows
+    follow the length of the text and a frequent window spreads over all shares."""
+    pieces = F.ceil(F.col("n") / PIECE)
+    cut = windows.select("key", "n", pieces.alias("pieces"), F.explode(F.sequence(F.lit(1).cast("long"), pieces)).alias("piece"))
+    return cut.select("key", (F.col("n") / F.col("pieces")).alias("n"), "piece")
+
+
 # ---- the network ----------------------------------------------------------------
 
 
@@ -114,16 +124,19 @@ def log_probabilities(w: Weights, keys: np.ndarray) -> np.ndarray:
 
 
 def train(w: Weights, keys: np.ndarray, counts: np.ndarray, steps: int, rate: float, seed: int) -> Weights:
-    """Adagrad on batches drawn in proportion to the windows' counts."""
+    """Adagrad on all windows, each weighted by its count, in as many whole
+    passes as make at least ``steps`` batches."""
     w = {name: value.copy() for name, value in w.items()}
     past = {name: np.full_like(value, 1e-6) for name, value in w.items()}
-    rng, upto = np.random.default_rng(seed), np.cumsum(counts)
-    for _ in range(steps):
-        part = keys[np.searchsorted(upto, rng.integers(0, upto[-1], 1024), "right")]
+    rng, weight = np.random.default_rng(seed), (counts / counts.mean()).astype(np.float32)
+    batches = -(-len(keys) // BATCH)
+    orders = (rng.permutation(len(keys)) for _ in range(max(1, -(-steps // batches))))
+    for at in (part for order in orders for part in np.array_split(order, batches)):
+        part = keys[at]
         seen, hidden, logits = _forward(w, part)
         error = np.exp(logits)
         error[np.arange(len(part)), part >> (8 * REACH) & 255] -= 1
-        error /= len(part)
+        error *= weight[at, None] / len(part)
         back = (error @ w["out"].T) * (1 - hidden**2)
         slope = {"out": hidden.T @ error, "prior": error.sum(axis=0), "bias": back.sum(axis=0), "seen": np.zeros_like(w["seen"])}
         for i, s in enumerate(seen):
@@ -139,15 +152,16 @@ def fit(docs: DataFrame, text_col: str = "text", hidden: int = 48, rounds: int =
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "windows")
     count_windows(docs, text_col).write.parquet(folder)
     windows = spark.read.parquet(folder)
-    distinct = windows.count()
-    # A share holds about 100,000 windows, so tasks follow the corpus.
-    shares = max(1, distinct // 100_000)
-    windows.repartition(shares, "key").write.parquet(f"{folder}-shares")
+    pieces = in_pieces(windows)
+    n_pieces = pieces.count()
+    # A share holds about 100,000 pieces, so tasks follow the corpus.
+    shares = max(1, n_pieces // 100_000)
+    pieces.repartition(shares, "key", "piece").select("key", "n").write.parquet(f"{folder}-shares")
     windows = spark.read.parquet(f"{folder}-shares")
     weights = new_weights(hidden, 0)
     names = list(weights)
 
-    for number in range(rounds if distinct else 0):
+    for number in range(rounds if n_pieces else 0):
         shared = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:

@@ -281,6 +281,18 @@ def test_likelihood_prefers_held_out_text_to_shuffled(spark):
     )
 
 
+def test_training_reaches_every_passage(spark):
+    # Each of these bytes stands once in two megabytes.
+    rare = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    docs = spark.createDataFrame([(i, "the green house " * 3500 + c) for i, c in enumerate(rare)], "doc_id long, text string")
+    windows = likelihood.count_windows(docs, "text")
+    total, largest = likelihood.in_pieces(windows).selectExpr("sum(n)", "max(n)").first()
+    assert total == pytest.approx(len(rare) * 56_001) and largest <= likelihood.PIECE
+    new, fitted = likelihood.new_weights(48, 0)["seen"], likelihood.fit(docs, rounds=1)["seen"]
+    # A byte before or after the predicted one changes its own weights only.
+    assert all((new[:, ord(c)] != fitted[:, ord(c)]).any() for c in rare)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
