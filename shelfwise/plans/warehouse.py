@@ -23,7 +23,7 @@ from shelfwise.plans import inventory
 from shelfwise.plans.quality import foreign_key_violations, primary_key_violations, product_category_conflicts
 from shelfwise.schema import FACT_BASE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, OBSERVATION_KEY
 from shelfwise.sources.feed import read_corrections, read_holidays, read_observations
-from shelfwise.sources.ingest import load_staging, reject_reason, validate_feed
+from shelfwise.sources.ingest import Staged, load_staging, reject_reason, validate_feed
 from shelfwise.sources.months import read_months, replace_months
 from shelfwise.sources.workspace import new_work_dir
 
@@ -180,12 +180,17 @@ def usual_categories(rows: DataFrame) -> DataFrame:
     return counts.groupBy("product_id").agg(best["category"].alias("category"))
 
 
-def valid_corrections(corrections: DataFrame) -> DataFrame:
-    """Restatements whose row is valid, and voids whose key is."""
+def validate_corrections(corrections: DataFrame) -> Staged:
+    """Split corrections into valid and quarantined rows.  A restatement needs a
+    valid row, a void only a valid key."""
     rows = corrections.select(*FEED_COLUMNS, "correction_id", "is_void")
     whole = reject_reason(rows, FEED_SCHEMA)
     keys = reject_reason(rows, T.StructType([f for f in FEED_SCHEMA.fields if f.name in OBSERVATION_KEY]))
-    return rows.where(F.when(F.col("is_void"), keys).otherwise(whole).isNull())
+    reason = F.when(F.col("is_void"), keys).otherwise(whole)
+    quarantine = rows.where(reason.isNotNull()).select(
+        "correction_id", "is_void", *[F.col(c).cast("string").alias(c) for c in FEED_COLUMNS], reason.alias("reject_reason")
+    )
+    return Staged(valid=rows.where(reason.isNull()), quarantine=quarantine)
 
 
 def publish_clean_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,13 +198,15 @@ def publish_clean_star_schema_job(spark: SparkSession, source_dir: str) -> DataF
 
     Corrections are merged into the valid feed rows and every product keeps its
     most frequent category, so all keys hold whatever dirt the feed carries.
-    Rejected rows, conflicting keys and products with several categories are
-    written beside the published tables.
+    Rejected rows and corrections, conflicting keys and products with several
+    categories are written beside the published tables.
     """
     work = new_work_dir(spark, "clean_star_schema")
     staged = validate_feed(read_observations(spark, source_dir))
     staged.quarantine.write.parquet(f"{work}/quarantine")
-    merged = merge_observation_corrections(staged.valid, valid_corrections(read_corrections(spark, source_dir)))
+    corrections = validate_corrections(read_corrections(spark, source_dir))
+    corrections.quarantine.write.parquet(f"{work}/corrections_quarantine")
+    merged = merge_observation_corrections(staged.valid, corrections.valid)
     merged.conflicts.write.parquet(f"{work}/conflicts")
     merged.current.write.parquet(f"{work}/current")
     current = spark.read.parquet(f"{work}/current")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import product_ratio
 from shelfwise.plans import forecast, warehouse
 from shelfwise.schema import FEED_COLUMNS, FEED_SCHEMA
-from shelfwise.sources.feed import load_sales_data, read_holidays, read_observations
+from shelfwise.sources.feed import load_sales_data, read_corrections, read_holidays, read_observations
 from shelfwise.sources.ingest import load_staging, validate_feed
 
 FOLDERS = ["sf0.01", "odd"]
@@ -186,6 +186,18 @@ def test_clean_schema_publishes_every_current_key(spark, data_root, folder):
     assert spark.table("inventory_dashboard").count() == products.count()
 
 
+def test_rejected_corrections_are_quarantined(spark, data_root, monkeypatch, tmp_path):
+    source = os.path.join(data_root, "sf0.1")
+    corrections = read_corrections(spark, source)
+    monkeypatch.setattr(warehouse, "new_work_dir", lambda *_: str(tmp_path))
+    warehouse.publish_clean_star_schema_job(spark, source)
+    quarantine = spark.read.parquet(f"{tmp_path}/corrections_quarantine")
+    assert quarantine.count() > 0 == quarantine.where("reject_reason IS NULL").count()
+    valid = warehouse.validate_corrections(corrections).valid
+    ids = valid.select("correction_id", "is_void").unionAll(quarantine.select("correction_id", "is_void"))
+    assert _rows(ids, ids.columns) == _rows(corrections, ids.columns)
+
+
 def test_usual_category(spark):
     rows = [("P1", "b"), ("P1", "b"), ("P1", "a"), ("P2", "b"), ("P2", "B"), ("P3", None), ("P4", None), ("P4", None), ("P4", "x")]
     got = warehouse.usual_categories(spark.createDataFrame(rows, "product_id string, category string")).collect()
