@@ -5,8 +5,9 @@ brings all data vectors to the same length turns the largest inner product into
 the smallest distance, where the triangle inequality holds.  Each cell's
 summary (its radius and the few rows nearest to its pivot) bounds how far a
 query's k-th neighbour can lie, so a query is copied only to the cells that can
-hold one of its neighbours, and each cell solves its queries locally.  Data
-rows are sent once.  Large cells are cut into slices of bounded size.
+hold one of its neighbours, and each cell solves its queries locally.  Large
+cells and crowds of queries are cut into parts of bounded size, and data rows are
+sent only to parts that have queries.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.cells import chosen_cells, matrix, meet
 from shelfwise.sources.workspace import new_work_dir
 
 
@@ -35,12 +37,6 @@ def to_fixed_point(vector: Column, scale: int) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Rows of equal length as a matrix of doubles."""
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
-
-
 def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squares = (rows**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * rows @ pivots.T
     return np.sqrt(np.maximum(squares, 0))
@@ -117,7 +113,7 @@ def top_k_by_product(
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = _distances(_lifted(_matrix(batch.column(1)), longest), pivots)
+            far = _distances(_lifted(matrix(batch.column(1)), longest), pivots)
             cell = far.argmin(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(cell, pa.int32()), pa.array(far[np.arange(len(cell)), cell])],
@@ -131,50 +127,31 @@ def top_k_by_product(
     by_distance = Window.partitionBy("cell").orderBy("far", "id")
     nearest = (
         placed.groupBy("cell", "id").agg(F.max("far").alias("far")).withColumn("n", F.row_number().over(by_distance))
-        .where(F.col("n") <= k + 1).select("cell", "far").collect()
+        .where(F.col("n") <= k + 1).select("cell", "id", "far").collect()
     )
-    near_cell, near_far = np.array([r.cell for r in nearest]), np.array([r.far for r in nearest])
+    near_cell, near_id, near_far = (np.array([r[name] for r in nearest]) for name in ("cell", "id", "far"))
     cells = np.array(sorted(sizes))
     low, high = (np.array([sizes[c][name] for c in cells.tolist()]) for name in ("low", "high"))
-    slices = np.array([-(-sizes[c].n // slice_rows) for c in cells.tolist()])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = _distances(_lifted(_matrix(batch.column(1)), None), pivots)
-            # At least k + 1 rows lie within this distance, one of them perhaps the query itself.
+            far = _distances(_lifted(matrix(batch.column(1)), None), pivots)
+            # At least k rows other than the query's own lie within this distance.
             reach = far[:, near_cell] + near_far
-            bound = np.partition(reach, k, axis=1)[:, k] + slack if reach.shape[1] > k else np.full(len(far), np.inf)
-            gap = np.maximum(far[:, cells] - high, low - far[:, cells])
-            row, at = np.nonzero(gap <= bound[:, None])
-            copies = slices[at]
-            row, at = np.repeat(row, copies), np.repeat(at, copies)
-            part = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-            for i in range(0, len(row), 65536):
-                some = slice(i, i + 65536)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(cells[at[some]], pa.int32()), pa.array(part[some], pa.int32()),
-                        batch.column(0).take(pa.array(row[some])), batch.column(1).take(pa.array(row[some])),
-                    ],
-                    names=["cell", "slice", "id", "v"],
-                )
-
-    blocks = -(-asked // query_rows)
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
-    sent = queries.mapInArrow(spread, "cell int, slice int, id long, v array<long>").select("cell", "slice", block, "id", "v")
-    slice_counts = F.element_at(F.lit([int(s) for s in _by_cell(cells, slices, len(pivots))]), F.col("cell") + 1)
-    kept = placed.select(
-        "cell", F.pmod(F.xxhash64("id"), slice_counts).cast("int").alias("slice"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "v",
-    )
+            reach[near_id == batch.column(0).to_numpy()[:, None]] = np.inf
+            bound = np.partition(reach, k - 1, axis=1)[:, k - 1] + slack if reach.shape[1] >= k else np.full(len(far), np.inf)
+            goes = np.maximum(far[:, cells] - high, low - far[:, cells]) <= bound[:, None]
+            yield pa.RecordBatch.from_arrays([*batch.columns, chosen_cells(goes, cells)], names=["id", "v", "cells"])
+
+    queries.mapInArrow(spread, "id long, v array<long>, cells array<int>").write.parquet(f"{folder}/queries")
 
     def solve(mine: pa.Table, theirs: pa.Table) -> pa.Table:
         found = [np.zeros((0, 3), np.int64)]
         if len(mine) and len(theirs):
             ids = mine.column("id").to_numpy()
             order = np.argsort(ids, kind="stable")
-            ids, vectors = ids[order], _matrix(mine.column("v").combine_chunks())[order]
-            asking, wanted = theirs.column("id").to_numpy(), _matrix(theirs.column("v").combine_chunks())
+            ids, vectors = ids[order], matrix(mine.column("v"))[order]
+            asking, wanted = theirs.column("id").to_numpy(), matrix(theirs.column("v"))
             for i in range(0, len(asking), 64):
                 for query, scores in zip(asking[i : i + 64], exact_products(wanted[i : i + 64], vectors), strict=True):
                     first, last = np.searchsorted(ids, query), np.searchsorted(ids, query, "right")
@@ -184,18 +161,14 @@ def top_k_by_product(
         rows = np.concatenate(found)
         return pa.table({name: rows[:, i] for i, name in enumerate(("query_id", "match_id", "score"))})
 
-    keys = ("cell", "slice", "block")
-    local = kept.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(solve, "query_id long, match_id long, score long")
+    local = meet(
+        placed.select("cell", "id", "v"), spark.read.parquet(f"{folder}/queries"), solve,
+        "query_id long, match_id long, score long", data_rows=slice_rows, guest_rows=query_rows,
+    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
     return local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "match_id", "score")
 
 
-def _by_cell(cells: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    out = np.ones(n, np.int64)
-    out[cells] = values
-    return out
-
-
 def nearest_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five closest vectors for every fiftieth one, among all others."""
     table = spark.read.parquet(f"{source_dir}/embeddings.parquet").where(usable(F.col("embedding")))
