@@ -3,8 +3,10 @@ ingestion of landed files; and the merge of corrections into the fact.
 
 The fact keeps every input row (repeated rows too) and adds four derived
 columns in one projection.  Publication writes the four dimensions and the
-fact (partitioned by year) only when every primary and foreign key holds;
-otherwise nothing is written and the violations are returned.
+fact (partitioned by year) once, into a folder for the version, and checks every
+primary and foreign key there.  If all hold, one last small write points readers
+to the new version, so all tables change together; otherwise, or after a stop half
+way, the version published before stays.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from shelfwise.plans.quality import foreign_key_violations, primary_key_violatio
 from shelfwise.schema import FACT_BASE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, OBSERVATION_KEY
 from shelfwise.sources.feed import read_corrections, read_holidays, read_observations
 from shelfwise.sources.ingest import Staged, load_staging, reject_reason, validate_feed
-from shelfwise.sources.months import read_months, replace_months
+from shelfwise.sources.months import next_name, read_index, read_months, replace_months
 from shelfwise.sources.workspace import new_work_dir
 
 # Inventory views registered over a published fact, by view name.
@@ -39,6 +41,9 @@ INVENTORY_VIEWS = {
     "inventory_dashboard": inventory.inventory_dashboard,
 }
 
+DIMENSIONS = ("products", "stores", "dates", "seasons")
+PUBLISHED = "version string"
+
 
 def dim_products(raw: DataFrame) -> DataFrame:
     """Distinct (product_id, category) pairs."""
@@ -98,9 +103,12 @@ class StarSchema:
 
 @dataclass
 class Publication:
+    """``stored`` is the schema as written and checked, published or not."""
+
     published: bool
     target: str
     violations: DataFrame
+    stored: StarSchema
     tables: dict = field(default_factory=dict)
 
 
@@ -139,37 +147,49 @@ def key_violations(schema: StarSchema) -> DataFrame:
     return out
 
 
+def store_schema(schema: StarSchema, folder: str) -> StarSchema:
+    """The schema written once, the fact partitioned by year, and read back."""
+    spark = schema.fact.sparkSession
+    for name in DIMENSIONS:
+        getattr(schema, name).write.parquet(f"{folder}/{name}")
+    schema.fact.withColumn("year", F.year("date")).write.partitionBy("year").parquet(f"{folder}/sales")
+    return _stored_schema(spark, folder)
+
+
+def _stored_schema(spark: SparkSession, folder: str) -> StarSchema:
+    dimensions = {name: spark.read.parquet(f"{folder}/{name}") for name in DIMENSIONS}
+    return StarSchema(fact=spark.read.parquet(f"{folder}/sales").drop("year"), **dimensions)
+
+
+def _latest_version(spark: SparkSession, target: str) -> str | None:
+    return read_index(spark, f"{target}/published", PUBLISHED).agg(F.max("version")).first()[0]
+
+
+def published_schema(spark: SparkSession, target: str) -> StarSchema | None:
+    """The tables published last at ``target``, all of one version."""
+    version = _latest_version(spark, target)
+    return version and _stored_schema(spark, f"{target}/versions/{version}")
+
+
 def publish_star_schema(schema: StarSchema, target: str, register_views: bool = True) -> Publication:
-    """Write the schema under ``target`` if no key is violated, replacing any
-    earlier tables; register the inventory views over the published fact."""
+    """Publish the schema at ``target`` if no key is violated, in place of any
+    earlier version; register the inventory views over the published fact."""
     spark = schema.fact.sparkSession
-    violations = key_violations(schema)
-    if violations.limit(1).count() > 0:
-        return Publication(published=False, target=target, violations=violations)
-    tables = {"products": schema.products, "stores": schema.stores, "dates": schema.dates, "seasons": schema.seasons}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-    schema.fact.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(
-        f"{target}/sales"
-    )
-    published = {name: spark.read.parquet(f"{target}/{name}") for name in tables}
-    published["sales"] = spark.read.parquet(f"{target}/sales").drop("year")
+    version = next_name(_latest_version(spark, target))
+    folder = f"{target}/versions/{version}"
+    stored = store_schema(schema, folder)
+    key_violations(stored).write.parquet(f"{folder}/violations")
+    violations = spark.read.parquet(f"{folder}/violations")
+    if not violations.isEmpty():
+        return Publication(published=False, target=target, violations=violations, stored=stored)
+    spark.createDataFrame([(version,)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{target}/published")
+    published = {"sales": stored.fact} | {name: getattr(stored, name) for name in DIMENSIONS}
     if register_views:
         for name, df in published.items():
             df.createOrReplaceTempView(name)
         for view, fn in INVENTORY_VIEWS.items():
             fn(published["sales"]).createOrReplaceTempView(view)
-    return Publication(published=True, target=target, violations=violations, tables=published)
-
-
-def store_schema(schema: StarSchema, folder: str) -> StarSchema:
-    """The schema written once and read back, so that checks and publication
-    see the stored tables instead of computing them again."""
-    spark, stored = schema.fact.sparkSession, {}
-    for name in ("fact", "products", "stores", "dates", "seasons"):
-        getattr(schema, name).write.parquet(f"{folder}/{name}")
-        stored[name] = spark.read.parquet(f"{folder}/{name}")
-    return StarSchema(**stored)
+    return Publication(published=True, target=target, violations=violations, stored=stored, tables=published)
 
 
 def usual_categories(rows: DataFrame) -> DataFrame:
@@ -213,7 +233,7 @@ def publish_clean_star_schema_job(spark: SparkSession, source_dir: str) -> DataF
     product_category_conflicts(current).write.parquet(f"{work}/category_conflicts")
     schema = build_star_schema(current, read_holidays(spark, source_dir))
     schema.products = usual_categories(current)
-    published = publish_star_schema(store_schema(schema, f"{work}/checked"), f"{work}/published")
+    published = publish_star_schema(schema, f"{work}/published")
     if not published.published:
         raise RuntimeError(f"keys are violated: {published.violations.take(5)}")
     return published.tables["sales"]
@@ -243,11 +263,8 @@ def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the schema from the valid feed rows, try to publish it to a fresh
     folder and return the fact."""
     raw = validate_feed(read_observations(spark, source_dir)).valid
-    work = new_work_dir(spark, "star_schema")
-    schema = store_schema(build_star_schema(raw, read_holidays(spark, source_dir)), f"{work}/checked")
-    result = publish_star_schema(schema, f"{work}/published")
-    result.violations.write.parquet(f"{work}/violations")
-    return schema.fact
+    schema = build_star_schema(raw, read_holidays(spark, source_dir))
+    return publish_star_schema(schema, new_work_dir(spark, "star_schema")).stored.fact
 
 
 # Merging corrections.

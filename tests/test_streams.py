@@ -166,3 +166,20 @@ def test_a_stop_before_the_switch_changes_nothing(spark, monkeypatch):
     assert read() == [1]
     months.replace_months(rows(3), table, ["2023-01"])
     assert read() == [3]
+
+
+def test_reading_opens_only_current_batches(spark):
+    def rows(month, v):
+        return spark.createDataFrame([(month, v)], "obs_month string, v int")
+
+    table = os.path.join(tempfile.mkdtemp(prefix="months-"), "t")
+    assert months.replaced_batches(spark, table) == []
+    months.replace_months(rows("2023-01", 0), table, ["2023-01"])
+    for v in range(1, 6):
+        months.replace_months(rows("2023-02", v), table, ["2023-02"])
+    current = months.read_months(spark, table, rows("", 0).schema)
+    assert sorted((r.obs_month, r.v) for r in current.collect()) == [("2023-01", 0), ("2023-02", 5)]
+    assert len(current.inputFiles()) == 2
+    replaced = months.replaced_batches(spark, table)
+    assert len(replaced) == 4 and all(os.path.isdir(folder) for folder in replaced)
+    assert not any(folder in file for folder in replaced for file in current.inputFiles())

@@ -132,7 +132,8 @@ def test_publication_refused_on_repeated_keys(spark, data_root):
     assert not pub.published
     checks = {r["check"] for r in pub.violations.collect()}
     assert "fact primary key" in checks
-    assert not os.path.exists(target)
+    assert warehouse.published_schema(spark, target) is None
+    assert not os.path.exists(f"{target}/published")
 
 
 def test_publication_writes_and_replaces(spark, sf0001):
@@ -149,14 +150,44 @@ def test_publication_writes_and_replaces(spark, sf0001):
     assert first.published, first.violations.collect()
     n = first.tables["sales"].count()
     assert n == current.count()
-    assert sorted(os.listdir(target)) == ["dates", "products", "sales", "seasons", "stores"]
-    assert all(p.startswith("year=") for p in os.listdir(f"{target}/sales") if not p.startswith(("_", ".")))
+    [version] = os.listdir(f"{target}/versions")
+    assert sorted(os.listdir(f"{target}/versions/{version}")) == ["dates", "products", "sales", "seasons", "stores", "violations"]
+    assert all(p.startswith("year=") for p in os.listdir(f"{target}/versions/{version}/sales") if not p.startswith(("_", ".")))
     again = warehouse.publish_star_schema(schema, target)
     assert again.published and again.tables["sales"].count() == n
+    assert warehouse.published_schema(spark, target).fact.count() == n
     assert spark.table("inventory_dashboard").count() == current.select("product_id").distinct().count()
     assert spark.table("seasons").count() == 12
 
 
+def test_publication_changes_all_tables_at_once(spark, sf0001, monkeypatch):
+    """A stop at any write leaves the version published before."""
+    current = warehouse.reduce_versions(warehouse.feed_candidates(validate_feed(read_observations(spark, sf0001)).valid)).current
+
+    def schema(rows):
+        built = warehouse.build_star_schema(rows, read_holidays(spark, sf0001))
+        built.products = warehouse.usual_categories(rows)
+        return built
+
+    target = os.path.join(tempfile.mkdtemp(prefix="star-"), "published")
+    one_store = current.where(F.col("store_id") == current.agg(F.min("store_id")).first()[0])
+    assert warehouse.publish_star_schema(schema(one_store), target, register_views=False).published
+    counts = [t.count() for t in vars(warehouse.published_schema(spark, target)).values()]
+
+    broken = schema(current)
+    broken.seasons = broken.seasons.select("month", F.raise_error(F.lit("stopped")).alias("season"))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.publish_star_schema(broken, target)
+    monkeypatch.setattr(warehouse, "key_violations", lambda stored: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        warehouse.publish_star_schema(schema(current), target)
+    monkeypatch.undo()
+    assert [t.count() for t in vars(warehouse.published_schema(spark, target)).values()] == counts
+
+    assert warehouse.publish_star_schema(schema(current), target, register_views=False).published
+    assert warehouse.published_schema(spark, target).stores.count() == current.select("store_id").distinct().count() > 1
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dim_dates_holiday_flag(spark, data_root, folder):
     source = os.path.join(data_root, folder)
