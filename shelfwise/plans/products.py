@@ -21,6 +21,7 @@ from shelfwise.functions.numeric import mean_of, percent, quotient, round2
 from shelfwise.functions.retail import net_revenue
 from shelfwise.operators.shares import with_grand_total, with_group_total
 from shelfwise.operators.topn import top_n, top_n_per_group
+from shelfwise.plans.warehouse import current_observations
 from shelfwise.sources.feed import read_observations
 
 REVENUE = "decimal(38,4)"
@@ -208,6 +209,11 @@ def category_seasonal_sales(observations: DataFrame) -> DataFrame:
     )
 
 
+def _name_of(spelling: str) -> Column:
+    """A name whatever its spelling: case, accents and outer white space don't matter."""
+    return F.collate(F.regexp_replace(spelling, r"^\s+|\s+$", ""), "UNICODE_CI_AI")
+
+
 def merged_label_revenue_share(observations: DataFrame) -> DataFrame:
     """Net revenue per category and per region, all spellings of a name taken
     as one: case, accents and outer white space don't matter.
@@ -221,8 +227,7 @@ def merged_label_revenue_share(observations: DataFrame) -> DataFrame:
         exact.select(F.explode(values).alias("_v"), "_rev", "_n").select("_v.*", "_rev", "_n")
         .groupBy("dimension", "spelling").agg(F.sum("_rev").alias("_rev"), F.sum("_n").alias("_n"))
     )
-    name = F.collate(F.regexp_replace("spelling", r"^\s+|\s+$", ""), "UNICODE_CI_AI")
-    merged = spelled.groupBy("dimension", name.alias("_name")).agg(
+    merged = spelled.groupBy("dimension", _name_of("spelling").alias("_name")).agg(
         F.min(F.struct((-F.col("_n")).alias("n"), F.col("spelling").alias("spelling"))).alias("_top"),
         F.count("spelling").alias("spellings"), F.sum("_rev").alias("_rev"),
     )
@@ -233,6 +238,36 @@ def merged_label_revenue_share(observations: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(observations: DataFrame) -> DataFrame:
+    """Observations, units and net revenue for every way to keep or sum over
+    region, category and month.
+
+    Spellings of a name are one label, the most frequent one.  Rows are summed
+    per exact spelling first, so labels and the eight groupings work on those
+    sums only, a few per month.
+    """
+    exact = observations.groupBy("region", "category", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("units_sold").alias("_units"), F.sum(net_revenue()).alias("_rev")
+    )
+    named = exact
+    for dimension in ("region", "category"):
+        spelled = exact.where(F.col(dimension).isNotNull()).groupBy(F.col(dimension).alias("_spelling")).agg(F.sum("_n").alias("_seen"))
+        best = F.min(F.struct((-F.col("_seen")).alias("n"), F.col("_spelling").alias("label"))).alias("_best")
+        labels = spelled.groupBy(_name_of("_spelling").alias("_name")).agg(best, F.collect_list("_spelling").alias("_all"))
+        labels = labels.select(F.explode("_all").alias(dimension), F.col("_best.label").alias(f"_{dimension}"))
+        named = named.join(labels, dimension, "left")
+    named = named.select(F.col("_region").alias("region"), F.col("_category").alias("category"), "month", "_n", "_units", "_rev")
+    kept = [(F.grouping(c) == 0).alias(f"by_{c}") for c in ("region", "category", "month")]
+    return named.cube("region", "category", "month").agg(
+        *kept, F.sum("_n").alias("n_observations"), F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_rev").cast("decimal(38,4)").alias("revenue"),
+    ).select("by_region", "by_category", "by_month", "region", "category", "month", "n_observations", "units", "revenue")
+
+
+def revenue_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_cube(current_observations(spark, source_dir))
+
+
 def merged_label_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged_label_revenue_share(read_observations(spark, source_dir))
 

@@ -21,6 +21,25 @@ def _daily_demand(days: Column) -> Column:
     return F.flatten(F.transform(days, with_gap)).cast("array<bigint>")
 
 
+def series_policy(
+    observations: DataFrame, extra: list[Column] | None = None,
+    lead_days: int = 7, z: float = 2, order_cost: float = 50, holding_cost: float = 10,
+) -> DataFrame:
+    """Reorder ``point`` and order ``lot`` of every series with demand, from one
+    row per observation key; ``extra`` are further aggregates to keep.
+    Negative units count as none."""
+    units = F.when(F.col("units_sold") < 0, 0).otherwise(F.col("units_sold"))
+    series = observations.withColumn("units", units).groupBy(*SERIES).agg(
+        F.count("units").alias("n"), F.sum("units").alias("total"),
+        F.sum(F.col("units").cast("decimal(20,0)") * F.col("units")).alias("squares"), *(extra or []),
+    ).where("total > 0")
+    n, total = F.col("n").cast("decimal(12,0)"), F.col("total").cast("decimal(18,0)")
+    spread = F.sqrt((n * F.col("squares").cast("decimal(25,0)") - total * total).cast("double"))  # n times the deviation
+    point = F.round((F.col("total") * lead_days + spread * z) / F.col("n"), 2)
+    lot = F.ceil(F.sqrt(F.col("total") * 2.0 * order_cost / holding_cost))
+    return series.withColumns({"point": point, "lot": lot}).drop("n", "squares")
+
+
 def reorder_policy_backtest(
     feed: DataFrame, lead_days: int = 7, z: float = 2, order_cost: float = 50, holding_cost: float = 10
 ) -> DataFrame:
@@ -35,28 +54,15 @@ def reorder_policy_backtest(
     A series is one value per calendar day, so it fits in a row; series are
     replayed independently by a fold over their days.
     """
-    current = reduce_versions(feed_candidates(feed)).current
-    units = F.when(F.col("units_sold") < 0, 0).otherwise(F.col("units_sold"))
-    series = (
-        current.select(*SERIES, "date", units.alias("units"), (F.col("inventory_level") < F.col("units_sold")).alias("short"))
-        .groupBy(*SERIES)
-        .agg(
-            F.array_sort(F.collect_list(F.struct("date", "units"))).alias("seen"),
-            F.count("units").alias("n"),
-            F.sum("units").alias("total"),
-            F.sum(F.col("units").cast("decimal(20,0)") * F.col("units")).alias("squares"),
-            F.count_if("short").alias("observed_stockout_days"),
-        )
-        .where("total > 0")
-    )
-    n, total = F.col("n").cast("decimal(12,0)"), F.col("total").cast("decimal(18,0)")
-    spread = F.sqrt((n * F.col("squares").cast("decimal(25,0)") - total * total).cast("double"))  # n times the deviation
-    point = F.round((F.col("total") * lead_days + spread * z) / F.col("n"), 2)
-    lot = F.ceil(F.sqrt(F.col("total") * 2.0 * order_cost / holding_cost))
+    extra = [
+        F.array_sort(F.collect_list(F.struct("date", "units"))).alias("seen"),
+        F.count_if(F.col("inventory_level") < F.col("units_sold")).alias("observed_stockout_days"),
+    ]
+    series = series_policy(reduce_versions(feed_candidates(feed)).current, extra, lead_days, z, order_cost, holding_cost)
     policy = series.select(
         *SERIES, "total", "observed_stockout_days", _daily_demand(F.col("seen")).alias("demand"),
         # Stock is whole, so being down to the point means being down to its whole part.
-        F.floor(point).alias("point"), lot.alias("lot"), (lot + F.ceil(point)).alias("opening"),
+        F.floor("point").alias("point"), "lot", (F.col("lot") + F.ceil("point")).alias("opening"),
     )
 
     none = F.lit(0).cast("bigint")

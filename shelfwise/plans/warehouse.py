@@ -331,6 +331,11 @@ def merge_observation_corrections(feed: DataFrame, corrections: DataFrame) -> Ve
     return reduce_versions(observation_candidates(feed, corrections))
 
 
+def current_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per observation key: the feed after all corrections."""
+    return merge_observation_corrections(read_observations(spark, source_dir), read_corrections(spark, source_dir)).current
+
+
 _VERSION_SCHEMA = T.StructType([
     *FEED_SCHEMA.fields,
     T.StructField("_src", T.IntegerType()),

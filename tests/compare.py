@@ -18,7 +18,10 @@ def reference_sql(name: str) -> str | None:
     if not os.path.exists(path):
         return None
     with open(path) as f:
-        return f.read()
+        sql = f.read()
+    if "current_observations" in sql:  # the observations after corrections
+        return f"WITH current_observations AS ({reference_sql('merge_observation_corrections')}) SELECT * FROM ({sql})"
+    return sql
 
 
 def run_duckdb(source_dir: str, sql: str):
