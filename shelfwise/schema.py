@@ -41,6 +41,21 @@ CORRECTION_SCHEMA = T.StructType(
     + [T.StructField("is_void", T.BooleanType())]
 )
 
+ORDER_SCHEMA = T.StructType([
+    T.StructField("order_line_id", T.LongType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("ordered_on", T.DateType()),
+    T.StructField("quantity", T.IntegerType()),
+])
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("order_line_id", T.LongType()),
+    T.StructField("delivered_on", T.DateType()),
+    T.StructField("quantity", T.IntegerType()),
+])
+
 # Maximum text length, in characters, of the bounded string columns.
 TEXT_LIMITS = {
     "store_id": 10,

@@ -19,6 +19,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.retail import net_revenue, understocked
 from shelfwise.plans.warehouse import feed_candidates, read_versions, reduce_versions, upsert_versions
@@ -30,17 +31,20 @@ from shelfwise.sources.workspace import new_work_dir
 LATE_HOURS = 72
 
 
-def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landing folder (or one landed file) with
-    the declared feed schema."""
+def read_landed_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a landing folder (or one landed file)."""
     # A pattern serves a landed file as well as a folder, wherever it is stored.
     path = os.path.join(os.path.dirname(landing), "{" + os.path.basename(landing) + "}")
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
+def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_landed_stream(spark, landing, FEED_SCHEMA, max_files_per_trigger)
+
+
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(process)
