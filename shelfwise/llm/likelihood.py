@@ -1,216 +1,236 @@
 """Document scores from a masked window network: pseudo-likelihood.
 
-Each byte of a text is predicted from the bytes on both sides of it by a small
-network; the summed log-probabilities score the document.  All windows of all
-documents are counted by Spark, so training sees the whole corpus as distinct
-windows with weights.  Tasks train on their share of the occurrences, all of
-them in every round, and the driver averages the weights after each round.
+A small network predicts each word of a text from the two words before and the two
+behind it; the summed log-probabilities score the document, so words in an order
+that the corpus knows score higher.  Words share 4,096 ids by a hash.  The network
+first predicts one of 64 groups of ids, then the id within the group, so its
+probabilities are exact and cheap.
+
+Texts become word ids once.  Each round trains on another part of all documents:
+tasks train on shares of bounded length, and the driver averages their networks.
+Every word of the corpus is trained on, once in a large corpus and several times
+in a small one.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.sources.workspace import new_work_dir
 
-REACH = 2  # bytes seen on either side
-PLACES = [i for i in range(2 * REACH + 1) if i != REACH]
-CHUNK = 2_000_000
-BATCH = 1024
-PIECE = 64  # occurrences of a window that are trained on at once
+PLACES = (-2, -1, 1, 2)  # words seen, by distance
+REACH = 2
+GROUPS, MEMBERS = 64, 64
+IDS = GROUPS * MEMBERS
+HIDDEN = 32
+BATCH = 16384
+SHARE_WORDS = 2_000_000  # trained on by one task in one round
+ROUNDS = 6
+SPAN = 512  # weights that travel as one row
 Weights = dict[str, np.ndarray]
 
+# ASCII characters but letters and digits end a word, and so do these wider marks.
+BREAKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+WIDE_BREAKS = re.compile("[ -¿ -⁯　-〿＀-／]")
+# Scripts written without spaces: each character is a word.
+UNSPACED = re.compile("[฀-໿぀-ヿ㐀-鿿豈-﫿]")
 
-def chunks_of(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of the texts in order, and how many each next text has.
 
-    A window is a number whose bytes are those around the predicted one; zeros
-    stand beyond both ends.  A long text is spread over several chunks, whose
-    counts then belong to the same text: counts cover all texts in each chunk
-    up to its last, zero for those that are not in it.
-    """
-    lengths = np.array([len(t or b"") for t in texts], np.int64)
-    gap = b"\0" * REACH
-    data = np.frombuffer(gap + b"".join((t or b"") + gap for t in texts), np.uint8)
-    starts = REACH + np.cumsum(lengths + REACH) - lengths - REACH
-    for low in range(0, len(data) - 2 * REACH, CHUNK):
-        high = min(low + CHUNK, len(data) - 2 * REACH)
-        key = np.zeros(high - low, np.int64)
-        for i in range(2 * REACH + 1):
-            key |= data[low + i : high + i].astype(np.int64) << (8 * i)
-        first = np.clip(starts - REACH, low, high) - low
-        last = np.clip(starts - REACH + lengths, low, high) - low
-        inside = np.zeros(high - low + 1, np.int8)
-        np.add.at(inside, first, 1)
-        np.add.at(inside, last, -1)
-        yield key[np.cumsum(inside[:-1], dtype=np.int8) > 0], last - first
-
-
-def count_windows(docs: DataFrame, text_col: str) -> DataFrame:
-    """(key, n): every distinct window of all documents and its count."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            for windows, _ in chunks_of(batch.column(0).to_pylist()):
-                found = pc.value_counts(pa.array(windows))
-                keys = np.concatenate([keys, found.field("values").to_numpy()])
-                counts = np.concatenate([counts, found.field("counts").to_numpy()])
-                if len(keys) > 4 * CHUNK:
-                    keys, counts = merge(keys, counts)
-                    if len(keys) > 2 * CHUNK:
-                        yield table(keys, counts)
-                        keys, counts = keys[:0], counts[:0]
-        yield table(*merge(keys, counts))
-
-    def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.diff(keys, prepend=-1))
-        return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
-    def table(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
-
-    parts = docs.select(docs[text_col].cast("binary").alias("text")).mapInArrow(count, "key long, n long")
-    return parts.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def in_pieces(windows: DataFrame) -> DataFrame:
-    """(key, n, piece): counts above PIECE cut into even pieces, so that rows
-    follow the length of the text and a frequent window spreads over all shares."""
-    pieces = F.ceil(F.col("n") / PIECE)
-    cut = windows.select("key", "n", pieces.alias("pieces"), F.explode(F.sequence(F.lit(1).cast("long"), pieces)).alias("piece"))
-    return cut.select("key", (F.col("n") / F.col("pieces")).alias("n"), "piece")
+def word_ids(text: str | None) -> np.ndarray:
+    """Ids of the words of a text, whatever their case."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", WIDE_BREAKS.sub(" ", text))
+    words = text.encode().translate(BREAKS).split()
+    return (np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % IDS).astype(np.uint16)
+
+
+def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one row, with gaps around each text, and where the words are."""
+    gap = np.full(REACH, IDS, np.uint16)
+    row = np.concatenate([gap, *(part for ids in texts for part in (ids, gap))])
+    return row, np.flatnonzero(row < IDS)
 
 
 # ---- the network ----------------------------------------------------------------
 
 
-def new_weights(hidden: int, seed: int) -> Weights:
+def new_weights(seed: int = 0) -> Weights:
     rng = np.random.default_rng(seed)
-    return {
-        "seen": rng.normal(0, 0.3, (len(PLACES), 256, hidden)).astype(np.float32),
-        "bias": np.zeros(hidden, np.float32),
-        "out": rng.normal(0, 0.1, (hidden, 256)).astype(np.float32),
-        "prior": np.zeros(256, np.float32),
-    }
-
-
-def _forward(w: Weights, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes seen, hidden values and log-probabilities of all 256 bytes."""
-    seen = np.stack([keys >> (8 * i) & 255 for i in PLACES])
-    hidden = np.tanh(sum(w["seen"][i, s] for i, s in enumerate(seen)) + w["bias"])
-    logits = hidden @ w["out"] + w["prior"]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return seen, hidden, logits
-
-
-def log_probabilities(w: Weights, keys: np.ndarray) -> np.ndarray:
-    """The log-probability of each window's middle byte given the others."""
-    out = np.empty(len(keys), np.float32)
-    for i in range(0, len(keys), 4096):
-        part = keys[i : i + 4096]
-        out[i : i + 4096] = _forward(w, part)[2][np.arange(len(part)), part >> (8 * REACH) & 255]
+    shapes = {"seen": (len(PLACES), IDS + 1, HIDDEN), "group": (HIDDEN, GROUPS), "member": (GROUPS, HIDDEN, MEMBERS)}
+    drawn = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+    even = {"bias": HIDDEN, "group_bias": GROUPS, "member_bias": (GROUPS, MEMBERS)}
+    return drawn | {name: np.zeros(shape, np.float32) for name, shape in even.items()}
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    logits = logits - logits.max(axis=1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def _error(logs: np.ndarray, right: np.ndarray) -> np.ndarray:
+    error = np.exp(logs)
+    error[np.arange(len(right)), right] -= 1
+    return error
+
+
+def predict(w: Weights, row: np.ndarray, at: np.ndarray, slopes: Weights | None = None) -> np.ndarray:
+    """Log-probabilities of the words at some places of a row, each given its
+    neighbours.  Fills in the ``slopes`` of their negative sum if asked for."""
+    seen = [row[at + place] for place in PLACES]
+    hidden = np.tanh(sum(w["seen"][i, ids] for i, ids in enumerate(seen)) + w["bias"])
+    group, member = np.divmod(row[at].astype(np.int64), MEMBERS)
+    logs = _log_softmax(hidden @ w["group"] + w["group_bias"])
+    out = logs[np.arange(len(at)), group]
+    if slopes is not None:
+        error = _error(logs, group)
+        back = error @ w["group"].T
+        slopes |= {"group": hidden.T @ error, "group_bias": error.sum(axis=0)}
+        slopes |= {name: np.zeros_like(w[name]) for name in ("seen", "member", "member_bias")}
+    order = np.argsort(group, kind="stable")
+    ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    for g in np.unique(group).tolist():
+        mine = order[ends[g] : ends[g + 1]]
+        logs = _log_softmax(hidden[mine] @ w["member"][g] + w["member_bias"][g])
+        out[mine] += logs[np.arange(len(mine)), member[mine]]
+        if slopes is not None:
+            error = _error(logs, member[mine])
+            back[mine] += error @ w["member"][g].T
+            slopes["member"][g], slopes["member_bias"][g] = hidden[mine].T @ error, error.sum(axis=0)
+    if slopes is not None:
+        back *= 1 - hidden**2
+        slopes["bias"] = back.sum(axis=0)
+        columns = np.ascontiguousarray(back.T)
+        for i, ids in enumerate(seen):
+            for unit, column in enumerate(columns):
+                slopes["seen"][i, :, unit] = np.bincount(ids, column, IDS + 1)
     return out
 
 
-def train(w: Weights, keys: np.ndarray, counts: np.ndarray, steps: int, rate: float, seed: int) -> Weights:
-    """Adagrad on all windows, each weighted by its count, in as many whole
-    passes as make at least ``steps`` batches."""
-    w = {name: value.copy() for name, value in w.items()}
-    past = {name: np.full_like(value, 1e-6) for name, value in w.items()}
-    rng, weight = np.random.default_rng(seed), (counts / counts.mean()).astype(np.float32)
-    batches = -(-len(keys) // BATCH)
-    orders = (rng.permutation(len(keys)) for _ in range(max(1, -(-steps // batches))))
-    for at in (part for order in orders for part in np.array_split(order, batches)):
-        part = keys[at]
-        seen, hidden, logits = _forward(w, part)
-        error = np.exp(logits)
-        error[np.arange(len(part)), part >> (8 * REACH) & 255] -= 1
-        error *= weight[at, None] / len(part)
-        back = (error @ w["out"].T) * (1 - hidden**2)
-        slope = {"out": hidden.T @ error, "prior": error.sum(axis=0), "bias": back.sum(axis=0), "seen": np.zeros_like(w["seen"])}
-        for i, s in enumerate(seen):
-            np.add.at(slope["seen"][i], s, back)
-        for name, g in slope.items():
-            past[name] += g * g
-            w[name] -= rate * g / np.sqrt(past[name])
-    return w
-
-
-def fit(docs: DataFrame, text_col: str = "text", hidden: int = 48, rounds: int = 6, rate: float = 0.1) -> Weights:
-    """Train on every window of ``docs``.  Without any text the weights are new."""
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "windows")
-    count_windows(docs, text_col).write.parquet(folder)
-    windows = spark.read.parquet(folder)
-    pieces = in_pieces(windows)
-    n_pieces = pieces.count()
-    # A share holds about 100,000 pieces, so tasks follow the corpus.
-    shares = max(1, n_pieces // 100_000)
-    pieces.repartition(shares, "key", "piece").select("key", "n").write.parquet(f"{folder}-shares")
-    windows = spark.read.parquet(f"{folder}-shares")
-    weights = new_weights(hidden, 0)
-    names = list(weights)
-
-    for number in range(rounds if n_pieces else 0):
-        shared = spark.sparkContext.broadcast(weights)
+def train(
+    w: Weights, past: Weights, texts: Iterator[list[np.ndarray]], passes: int, rate: float, seed: int
+) -> tuple[Weights, Weights, int]:
+    """Adagrad on every word of lists of texts, from the squared slopes of the
+    ``past`` on; the network, the past and the words seen."""
+    w, past = ({name: value.copy() for name, value in side.items()} for side in (w, past))
+    rng, words = np.random.default_rng(seed), 0
+    for held in texts:
+        row, places = laid_out(held)
+        words += len(places)
+        batches = -(-len(places) // min(BATCH, max(1024, len(places) // 32)))
+        for _ in range(passes if len(places) else 0):
+            for at in np.array_split(rng.permutation(places), batches):
+                slopes: Weights = {}
+                predict(w, row, at, slopes)
+                for name, slope in slopes.items():
+                    slope /= np.float32(len(at) ** 0.5)
+                    past[name] += slope * slope
+                    w[name] -= np.float32(rate) * slope / np.sqrt(past[name])
+    return w, past, words
+
+
+# ---- on Spark -------------------------------------------------------------------
+
+
+def _lists(batches: Iterator[pa.RecordBatch], most: int = SHARE_WORDS) -> Iterator[list[np.ndarray]]:
+    """The texts of a task in lists of about ``most`` words."""
+    held, words = [], 0
+    for batch in batches:
+        for ids in batch.column(0):
+            held.append(np.frombuffer(ids.as_buffer(), np.uint16))
+            words += len(held[-1])
+            if words >= most:
+                yield held
+                held, words = [], 0
+    yield held
+
+
+def fit(docs: DataFrame, text_col: str = "text", rate: float = 0.1) -> Weights:
+    """Train on every word of ``docs``.  Without any word the weights are new."""
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "words")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [word_ids(text) for text in batch.column(0).to_pylist()]
+            sizes = pa.array([len(i) for i in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), sizes], names=["ids", "n"])
+
+    texts = docs.select(docs[text_col].alias("text")).mapInArrow(read, "ids binary, n long")
+    texts.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.pmod("row", F.lit(ROUNDS))).write.partitionBy("part").parquet(folder)
+    texts = spark.read.schema("ids binary, n long, row long, part int").parquet(folder)
+    total = texts.agg(F.sum("n")).first()[0] or 0
+    # A small corpus is trained on whole, in one round of several passes.
+    rounds = ROUNDS if total > ROUNDS * SHARE_WORDS else 1
+    passes = min(12, -(-SHARE_WORDS // total)) if total else 0
+    shares = max(1, round(total / rounds / SHARE_WORDS))
+    weights = new_weights()
+    past = {name: np.full_like(value, 1e-4) for name, value in weights.items()}
+    ends = np.cumsum([value.size for value in (*weights.values(), *past.values())])
+    spans = -(-int(ends[-1]) // SPAN)
+
+    for number in range(rounds if total else 0):
+        shared = spark.sparkContext.broadcast((weights, past))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
-            held = [b for b in batches if len(b)]
-            if held:
-                table = pa.Table.from_batches(held)
-                keys, counts = (table.column(i).to_numpy() for i in range(2))
-                w = train(shared.value, keys, counts, 60 + len(keys) // 1000, rate / (1 + number), number)
-                total = float(counts.sum())
-                flat = np.concatenate([w[name].ravel() for name in names]).astype(np.float64) * total
-                at = np.arange(len(flat), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat), pa.array(np.full(len(at), total))], names=["at", "w", "n"])
-
-        learnt = windows.mapInArrow(learn, "at int, w double, n double").groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w"))
-        mean = learnt.toPandas().sort_values("at")["w"].to_numpy(np.float32)  # as many numbers as the network has
-        sizes = np.cumsum([weights[name].size for name in names])[:-1]
-        weights = {name: part.reshape(weights[name].shape) for name, part in zip(names, np.split(mean, sizes), strict=True)}
+            *learnt, words = train(*shared.value, _lists(batches), passes, rate, number)
+            if words:
+                flat = np.concatenate([value.ravel() for side in learnt for value in side.values()])
+                flat = np.pad(flat, (0, spans * SPAN - len(flat)))
+                rows = pa.FixedSizeListArray.from_arrays(pa.array(flat), SPAN).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(spans)), rows, pa.array(np.full(spans, words))], names=["span", "w", "n"])
+
+        def average(parts: pa.Table) -> pa.Table:
+            values = parts["w"].combine_chunks().flatten().to_numpy().reshape(-1, SPAN)
+            mean = np.average(values, axis=0, weights=parts["n"].to_numpy())
+            return pa.table({"span": parts["span"][:1], "w": pa.array([mean], pa.list_(pa.float64()))})
+
+        mine = texts if rounds == 1 else texts.where(F.col("part") == number)
+        learnt = mine.repartition(shares, "row").select("ids").mapInArrow(learn, "span long, w array<float>, n long")
+        mean = learnt.groupBy("span").applyInArrow(average, "span long, w array<double>").orderBy("span").toArrow()  # the size of the network
+        flat = mean["w"].combine_chunks().flatten().to_numpy().astype(np.float32)
+        parts = iter(np.split(flat, ends))
+        weights, past = ({name: next(parts).reshape(value.shape) for name, value in side.items()} for side in (weights, past))
         shared.destroy()
     return weights
 
 
 def score(docs: DataFrame, weights: Weights, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: its id, ``n_bytes``, ``log_likelihood`` (the sum over all bytes,
-    each predicted from both sides) and ``per_byte`` (their mean).
+    """Per row: its id, ``n_words``, ``log_likelihood`` (the sum over all words,
+    each predicted from both sides) and ``per_word`` (their mean).
 
-    A null or empty text has no bytes, a sum of 0 and a null mean.  Repeated
-    rows each give a row; other columns are ignored.
+    A text without words, null or empty ones included, has a sum of 0 and a null
+    mean.  Repeated rows each give a row; other columns are ignored.
     """
     schema = T.StructType([
-        T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_bytes", T.LongType()),
+        T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_words", T.LongType()),
         T.StructField("log_likelihood", T.DoubleType()),
     ])
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, sizes = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            for windows, counts in chunks_of(batch.column(1).to_pylist()):
-                coded = pa.array(windows).dictionary_encode()
-                each = log_probabilities(shared.value, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-                upto = np.concatenate([[0], np.cumsum(each, dtype=np.float64)])
-                ends = np.cumsum(counts)
-                sums += upto[ends] - upto[ends - counts]
-                sizes += counts
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(sums)], names=schema.names)
-
-    rated = docs.select(docs[id_col].alias("id"), docs[text_col].cast("binary").alias("text")).mapInArrow(rate, schema)
-    mean = F.when(F.col("n_bytes") > 0, F.col("log_likelihood") / F.col("n_bytes"))
-    return rated.withColumn("per_byte", mean).withColumnRenamed("id", id_col)
+            texts = [word_ids(text) for text in batch.column(1).to_pylist()]
+            row, places = laid_out(texts)
+            upto = np.zeros(len(places) + 1)
+            for i in range(0, len(places), BATCH):
+                upto[i + 1 : i + BATCH + 1] = predict(shared.value, row, places[i : i + BATCH])
+            sizes = np.array([len(ids) for ids in texts], np.int64)
+            ends = np.cumsum(sizes)
+            upto = np.cumsum(upto)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(upto[ends] - upto[ends - sizes])], names=schema.names)
+
+    rated = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(rate, schema)
+    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return rated.withColumn("per_word", mean).withColumnRenamed("id", id_col)
 
 
 def scored_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -262,35 +262,72 @@ def test_texts_in_no_declared_language_are_rejected(spark):
     assert {r.key for r in kept} == {k for k, *_ in known}
 
 
-def test_likelihood_prefers_held_out_text_to_shuffled(spark):
+def ordered_texts(n: int, seed: int) -> list[str]:
+    """Made-up sentences whose kinds of words follow each other in a fixed order."""
+    rng = random.Random(seed)
+    kinds = ["the a this every".split(), "green old small quiet new".split(), "house river window garden street".split(),
+             "stands shines waits grows".split(), "near behind above beside".split()]
+    return [" ".join(rng.choice(kind) for _ in range(rng.randint(3, 9)) for kind in kinds) for _ in range(n)]
+
+
+def test_likelihood_prefers_held_out_text_to_its_words_in_random_order(spark):
     rng = random.Random(4)
-    known = [(i, t) for i, t in enumerate(sentences("en", 400, 1))]
-    new = sentences("en", 30, 2)
-    mixed = ["".join(rng.sample(t, len(t))) for t in new]
-    weights = likelihood.fit(spark.createDataFrame([*known, (-1, None), (-2, "")], "doc_id long, text string"), rounds=3)
-    rows = [(i, t) for i, t in enumerate([*new, *mixed, None, "", "word " * 500_000])]
-    scored = {r.doc_id: r for r in likelihood.score(spark.createDataFrame(rows, "doc_id long, text string"), weights).collect()}
-    assert all(scored[i].per_byte > scored[i + 30].per_byte + 0.5 for i in range(30))
-    assert (scored[60].n_bytes, scored[61].log_likelihood, scored[61].per_byte) == (0, 0.0, None)
-    assert scored[62].n_bytes == 2_500_000
-    whole = b"ab" * 50
-    windows, counts = next(likelihood.chunks_of([b"", whole, None, b"x"]))
-    assert counts.tolist() == [0, 100, 0, 1] and len(windows) == 101
-    assert scored[0].log_likelihood == pytest.approx(
-        float(likelihood.log_probabilities(weights, next(likelihood.chunks_of([new[0].encode()]))[0]).sum()), rel=1e-4
-    )
-
-
-def test_training_reaches_every_passage(spark):
-    # Each of these bytes stands once in two megabytes.
-    rare = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    docs = spark.createDataFrame([(i, "the green house " * 3500 + c) for i, c in enumerate(rare)], "doc_id long, text string")
-    windows = likelihood.count_windows(docs, "text")
-    total, largest = likelihood.in_pieces(windows).selectExpr("sum(n)", "max(n)").first()
-    assert total == pytest.approx(len(rare) * 56_001) and largest <= likelihood.PIECE
-    new, fitted = likelihood.new_weights(48, 0)["seen"], likelihood.fit(docs, rounds=1)["seen"]
-    # A byte before or after the predicted one changes its own weights only.
-    assert all((new[:, ord(c)] != fitted[:, ord(c)]).any() for c in rare)
+    known = [(i, t) for i, t in enumerate(ordered_texts(400, 1))]
+    new = ordered_texts(60, 2)
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in new]
+    weights = likelihood.fit(spark.createDataFrame([*known, (-1, None), (-2, "")], "doc_id long, text string"))
+    rows = [(i, t, "clash", "clash") for i, t in enumerate([*new, *mixed, None, " .,! ", "word " * 500_000, new[0]])]
+    table = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, id string, n_words string").repartition(3)
+    scored = {r.doc_id: r for r in likelihood.score(table, weights).collect()}
+    assert likelihood.score(table, weights).count() == len(rows) + 1
+    assert sum(scored[i].log_likelihood > scored[i + 60].log_likelihood for i in range(60)) >= 57
+    assert [tuple(scored[i])[1:] for i in (120, 121)] == [(0, 0.0, None)] * 2
+    assert scored[122].n_words == 500_000 and scored[122].per_word == pytest.approx(scored[122].log_likelihood / 500_000)
+    assert scored[123].log_likelihood == pytest.approx(scored[0].log_likelihood, rel=1e-5)
+
+    # One word at a time, and over all ids that could stand there.
+    row, places = likelihood.laid_out([likelihood.word_ids(new[0])])
+    single = [float(likelihood.predict(weights, row, places[i : i + 1])[0]) for i in range(len(places))]
+    assert scored[0].log_likelihood == pytest.approx(sum(single), rel=1e-4)
+    everything = np.stack([row] * likelihood.IDS)
+    everything[:, places[4]] = np.arange(likelihood.IDS)
+    at = np.arange(likelihood.IDS) * len(row) + places[4]
+    assert np.exp(likelihood.predict(weights, everything.ravel(), at)).sum() == pytest.approx(1, rel=1e-3)
+
+
+def test_words_of_any_script():
+    ids = likelihood.word_ids
+    assert ids("The house, the HOUSE!").tolist() == ids("the house the house").tolist()
+    assert len(ids("«Été» – l’été…")) == 3 and ids("été")[0] == ids("«Été» – l’été…")[0] == ids("«Été» – l’été…")[2]
+    assert len(ids("\u65e5\u672c\u8a9e")) == 3
+    assert len(ids(None)) == len(ids(" .\n")) == 0
+
+
+def test_slopes_match_differences():
+    rng, w = np.random.default_rng(3), {k: v.astype(np.float64) for k, v in likelihood.new_weights().items()}
+    row, places = likelihood.laid_out([rng.integers(0, likelihood.IDS, 40).astype(np.uint16)])
+    slopes = {}
+    likelihood.predict(w, row, places, slopes)
+    for name, value in w.items():
+        at = np.unravel_index(np.abs(slopes[name]).argmax(), value.shape)
+        change = []
+        for step in (1e-5, -2e-5):
+            value[at] += step
+            change.append(-likelihood.predict(w, row, places).sum())
+        value[at] += 1e-5
+        assert slopes[name][at] == pytest.approx((change[0] - change[1]) / 2e-5, rel=1e-3)
+
+
+def test_training_reaches_every_word(spark, monkeypatch):
+    # Each of these words stands once in the corpus, which takes several rounds and shares.
+    monkeypatch.setattr(likelihood, "SHARE_WORDS", 2000)
+    rare = [f"rare{i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, "the green house " * 300 + word) for i, word in enumerate(rare)], "doc_id long, text string")
+    before, after = likelihood.new_weights()["seen"], likelihood.fit(docs)["seen"]
+    ids = np.concatenate([likelihood.word_ids(word) for word in rare])
+    # They stand behind other words only, which they help to predict from there.
+    behind = [place > 0 for place in likelihood.PLACES]
+    assert [(before[i, ids] != after[i, ids]).any(axis=1).all() for i in range(4)] == behind
 
 
 def test_empty_tables(spark):
