@@ -71,56 +71,58 @@ def new_weights(seed: int = 0) -> Weights:
     return drawn | {name: np.zeros(shape, np.float32) for name, shape in even.items()}
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def _error(logs: np.ndarray, right: np.ndarray) -> np.ndarray:
-    error = np.exp(logs)
-    error[np.arange(len(right)), right] -= 1
-    return error
+def _choose(logits: np.ndarray, right: np.ndarray, learns: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of the right choices (one column each), and how far all
+    probabilities are from them if the network learns.  Works in place."""
+    each = np.arange(len(right))
+    logits -= logits.max(axis=0)
+    chosen = logits[right, each]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if learns:
+        logits /= total
+        logits[right, each] -= 1
+    return chosen - np.log(total), logits
 
 
 def predict(w: Weights, row: np.ndarray, at: np.ndarray, slopes: Weights | None = None) -> np.ndarray:
     """Log-probabilities of the words at some places of a row, each given its
     neighbours.  Fills in the ``slopes`` of their negative sum if asked for."""
+    learns = slopes is not None
+    order = np.argsort(row[at], kind="stable")  # words of a group stand together
+    at = at[order]
+    group, member = np.divmod(row[at], np.uint16(MEMBERS))
     seen = [row[at + place] for place in PLACES]
-    hidden = np.tanh(sum(w["seen"][i, ids] for i, ids in enumerate(seen)) + w["bias"])
-    group, member = np.divmod(row[at].astype(np.int64), MEMBERS)
-    logs = _log_softmax(hidden @ w["group"] + w["group_bias"])
-    out = logs[np.arange(len(at)), group]
-    if slopes is not None:
-        error = _error(logs, group)
-        back = error @ w["group"].T
-        slopes |= {"group": hidden.T @ error, "group_bias": error.sum(axis=0)}
+    hidden = sum(w["seen"][i].take(ids, axis=0) for i, ids in enumerate(seen))
+    hidden = np.ascontiguousarray(np.tanh(hidden + w["bias"]).T)
+    logs, error = _choose(w["group"].T @ hidden + w["group_bias"][:, None], group, learns)
+    if learns:
+        back = w["group"] @ error
+        slopes |= {"group": hidden @ error.T, "group_bias": error.sum(axis=1)}
         slopes |= {name: np.zeros_like(w[name]) for name in ("seen", "member", "member_bias")}
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    ends = np.searchsorted(group, np.arange(GROUPS + 1))
     for g in np.unique(group).tolist():
-        mine = order[ends[g] : ends[g + 1]]
-        logs = _log_softmax(hidden[mine] @ w["member"][g] + w["member_bias"][g])
-        out[mine] += logs[np.arange(len(mine)), member[mine]]
-        if slopes is not None:
-            error = _error(logs, member[mine])
-            back[mine] += error @ w["member"][g].T
-            slopes["member"][g], slopes["member_bias"][g] = hidden[mine].T @ error, error.sum(axis=0)
-    if slopes is not None:
+        mine = slice(ends[g], ends[g + 1])
+        found, error = _choose(w["member"][g].T @ hidden[:, mine] + w["member_bias"][g, :, None], member[mine], learns)
+        logs[mine] += found
+        if learns:
+            back[:, mine] += w["member"][g] @ error
+            slopes["member"][g], slopes["member_bias"][g] = hidden[:, mine] @ error.T, error.sum(axis=1)
+    if learns:
         back *= 1 - hidden**2
-        slopes["bias"] = back.sum(axis=0)
-        columns = np.ascontiguousarray(back.T)
+        slopes["bias"] = back.sum(axis=1)
         for i, ids in enumerate(seen):
-            for unit, column in enumerate(columns):
+            for unit, column in enumerate(back):
                 slopes["seen"][i, :, unit] = np.bincount(ids, column, IDS + 1)
+    out = np.empty_like(logs)
+    out[order] = logs
     return out
 
 
-def train(
-    w: Weights, past: Weights, texts: Iterator[list[np.ndarray]], passes: int, rate: float, seed: int
-) -> tuple[Weights, Weights, int]:
-    """Adagrad on every word of lists of texts, from the squared slopes of the
-    ``past`` on; the network, the past and the words seen."""
-    w, past = ({name: value.copy() for name, value in side.items()} for side in (w, past))
+def train(w: Weights, texts: Iterator[list[np.ndarray]], passes: int, rate: float, seed: int) -> tuple[Weights, int]:
+    """Adagrad on every word of lists of texts; the network and the words seen."""
+    w = {name: value.copy() for name, value in w.items()}
+    past = {name: np.full_like(value, 1e-4) for name, value in w.items()}
     rng, words = np.random.default_rng(seed), 0
     for held in texts:
         row, places = laid_out(held)
@@ -133,8 +135,10 @@ def train(
                 for name, slope in slopes.items():
                     slope /= np.float32(len(at) ** 0.5)
                     past[name] += slope * slope
-                    w[name] -= np.float32(rate) * slope / np.sqrt(past[name])
-    return w, past, words
+                    slope /= np.sqrt(past[name])
+                    slope *= np.float32(rate)
+                    w[name] -= slope
+    return w, words
 
 
 # ---- on Spark -------------------------------------------------------------------
@@ -165,25 +169,24 @@ def fit(docs: DataFrame, text_col: str = "text", rate: float = 0.1) -> Weights:
             yield pa.RecordBatch.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), sizes], names=["ids", "n"])
 
     texts = docs.select(docs[text_col].alias("text")).mapInArrow(read, "ids binary, n long")
-    texts.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.pmod("row", F.lit(ROUNDS))).write.partitionBy("part").parquet(folder)
-    texts = spark.read.schema("ids binary, n long, row long, part int").parquet(folder)
+    texts.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(ROUNDS))).write.partitionBy("part").parquet(folder)
+    texts = spark.read.schema("ids binary, n long, part int").parquet(folder)
     total = texts.agg(F.sum("n")).first()[0] or 0
     # A small corpus is trained on whole, in one round of several passes.
     rounds = ROUNDS if total > ROUNDS * SHARE_WORDS else 1
     passes = min(12, -(-SHARE_WORDS // total)) if total else 0
     shares = max(1, round(total / rounds / SHARE_WORDS))
     weights = new_weights()
-    past = {name: np.full_like(value, 1e-4) for name, value in weights.items()}
-    ends = np.cumsum([value.size for value in (*weights.values(), *past.values())])
+    ends = np.cumsum([value.size for value in weights.values()])
     spans = -(-int(ends[-1]) // SPAN)
 
     for number in range(rounds if total else 0):
-        shared = spark.sparkContext.broadcast((weights, past))
+        shared = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
-            *learnt, words = train(*shared.value, _lists(batches), passes, rate, number)
+            learnt, words = train(shared.value, _lists(batches), passes, rate, number)
             if words:
-                flat = np.concatenate([value.ravel() for side in learnt for value in side.values()])
+                flat = np.concatenate([learnt[name].ravel() for name in shared.value])
                 flat = np.pad(flat, (0, spans * SPAN - len(flat)))
                 rows = pa.FixedSizeListArray.from_arrays(pa.array(flat), SPAN).cast(pa.list_(pa.float32()))
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(spans)), rows, pa.array(np.full(spans, words))], names=["span", "w", "n"])
@@ -194,11 +197,12 @@ def fit(docs: DataFrame, text_col: str = "text", rate: float = 0.1) -> Weights:
             return pa.table({"span": parts["span"][:1], "w": pa.array([mean], pa.list_(pa.float64()))})
 
         mine = texts if rounds == 1 else texts.where(F.col("part") == number)
-        learnt = mine.repartition(shares, "row").select("ids").mapInArrow(learn, "span long, w array<float>, n long")
+        # Stored files are put together, so ids stay where they are.
+        learnt = mine.select("ids").coalesce(shares).mapInArrow(learn, "span long, w array<float>, n long")
         mean = learnt.groupBy("span").applyInArrow(average, "span long, w array<double>").orderBy("span").toArrow()  # the size of the network
         flat = mean["w"].combine_chunks().flatten().to_numpy().astype(np.float32)
-        parts = iter(np.split(flat, ends))
-        weights, past = ({name: next(parts).reshape(value.shape) for name, value in side.items()} for side in (weights, past))
+        parts = np.split(flat, ends)
+        weights = {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts, strict=False)}
         shared.destroy()
     return weights
 
