@@ -11,6 +11,7 @@ texts follow their host.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from shelfwise.sources.workspace import new_work_dir
 
 BUCKETS = 1 << 15
 CHUNK = 2_000_000
+HOST_PARTS = 16
 # Letters in lower case; other ASCII characters say nothing about the language.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -80,9 +82,14 @@ class TextModel:
         return total
 
 
-def fit_text_model(labelled: DataFrame, text_col: str, language: Column) -> TextModel:
+def fit_text_model(
+    labelled: DataFrame, text_col: str, language: Column, least_texts: int = 5, least_share: float = 1e-5
+) -> TextModel:
     """Count the trigrams of all texts by their declared language.
 
+    A code that fewer than ``least_texts`` texts or ``least_share`` of them
+    declare is taken for a slip, not a language.
+
     Each language is smoothed by letters in no order, so a trigram that it lacks
     speaks for no language; a twentieth at least, for the names and codes that
     any text may hold.
@@ -93,14 +100,15 @@ def fit_text_model(labelled: DataFrame, text_col: str, language: Column) -> Text
         for batch in batches:
             for text, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if code not in counts:
-                    counts[code] = np.zeros(BUCKETS + 256, np.int64)
+                    counts[code] = np.zeros(BUCKETS + 257, np.int64)
                 letters = letters_of(text)
                 found = trigrams(letters)
                 if len(found) > BUCKETS // 4:
                     counts[code][:BUCKETS] += np.bincount(found, minlength=BUCKETS)
                 else:
                     np.add.at(counts[code], found, 1)
-                counts[code][BUCKETS:] += np.bincount(letters, minlength=256)
+                counts[code][BUCKETS:-1] += np.bincount(letters, minlength=256)
+                counts[code][-1] += 1
         for code, n in counts.items():
             at = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
@@ -108,9 +116,11 @@ def fit_text_model(labelled: DataFrame, text_col: str, language: Column) -> Text
             )
 
     rows = labelled.select(labelled[text_col].cast("binary").alias("text"), language.alias("code")).where("code IS NOT NULL AND text IS NOT NULL")
-    # One number for each language and bucket or byte at most, whatever the corpus.
+    # One number for each code and bucket or byte at most, then the number of texts.
     found = rows.mapInArrow(count, "code string, bucket int, n long").groupBy("code", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(found["code"].unique())
+    texts = found[found["bucket"] == BUCKETS + 256].set_index("code")["n"]
+    languages = sorted(texts.index[texts >= max(least_texts, least_share * texts.sum())])
+    found = found[found["code"].isin(languages) & (found["bucket"] < BUCKETS + 256)]
     table = np.zeros((BUCKETS + 256, len(languages)))
     table[found["bucket"], np.searchsorted(languages, found["code"])] = found["n"]
     none = unordered(table[BUCKETS:].sum(axis=1))[:, None]
@@ -120,7 +130,8 @@ def fit_text_model(labelled: DataFrame, text_col: str, language: Column) -> Text
 
 def _host_priors(votes: DataFrame, n_choices: int, strength: float) -> DataFrame:
     """(host, prior): smoothed shares of the choices (the languages, then none)
-    that texts of a host, its domain, its suffix and the corpus voted for."""
+    that texts of a host, its domain, its suffix and the corpus voted for.  A
+    level with no other texts than the one above adds nothing and is skipped."""
     names = [f"n{i}" for i in range(n_choices)]
     sums = [F.sum(n).alias(n) for n in names]
     hosts = votes.groupBy("host").agg(*[F.sum((F.col("vote") == i).cast("long")).alias(n) for i, n in enumerate(names)])
@@ -131,14 +142,21 @@ def _host_priors(votes: DataFrame, n_choices: int, strength: float) -> DataFrame
     seen = [(total[n] or 0) + 1 for n in names]
     everywhere = F.array(*[F.lit(s / sum(seen)) for s in seen])
 
+    votes_here = functools.reduce(lambda a, b: a + b, map(F.col, names))
+
     def smoothed(above: Column) -> Column:
-        counts = F.array(*names)
-        n = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
-        return F.zip_with(counts, above, lambda c, p: (c + p * strength) / (n + strength))
+        return F.zip_with(F.array(*names), above, lambda c, p: (c + p * strength) / (votes_here + strength))
+
+    def below(level: DataFrame, name: str, upper: DataFrame, key: str) -> DataFrame:
+        prior = F.when(votes_here == F.col("votes_above"), F.col("above")).otherwise(smoothed(F.col("above")))
+        return level.join(upper, key).select(name, prior.alias("prior"), votes_here.alias("n"))
+
+    def handed_down(level: DataFrame, name: str) -> DataFrame:
+        return level.select(name, F.col("prior").alias("above"), F.col("n").alias("votes_above"))
 
-    by_suffix = suffixes.select("suffix", smoothed(everywhere).alias("above"))
-    by_domain = domains.join(by_suffix, "suffix").select("domain", smoothed(F.col("above")).alias("above"))
-    return hosts.join(by_domain, "domain").select("host", smoothed(F.col("above")).alias("prior"))
+    by_suffix = suffixes.select("suffix", smoothed(everywhere).alias("prior"), votes_here.alias("n"))
+    by_domain = below(domains, "domain", handed_down(by_suffix, "suffix"), "suffix")
+    return below(hosts, "host", handed_down(by_domain, "domain"), "domain").drop("n")
 
 
 def identify_languages(
@@ -162,7 +180,7 @@ def identify_languages(
     hash of the text), ``language``, ``confidence`` (its probability) and
     ``n_letters``.  The language is null where none of the declared ones explains
     the text better than letters in no order do.  A null, empty or letterless text is judged by declaration and host
-    alone.  Without any language declared in the corpus, languages are null.
+    alone; texts of fewer than 20 letters have no say in the priors.  Without any language declared in the corpus, languages are null.
     Repeated rows each give a row; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -209,7 +227,10 @@ def identify_languages(
 
     flat = F.array_repeat(F.lit(1.0 / (len(languages) + 1)), len(languages) + 1)
     prior = F.transform(F.coalesce("prior", flat), lambda p: F.log(p))
-    joined = found.join(priors, "host", "left")
+    # Each prior stands there several times, so a host with very many texts is met by several tasks.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("host_part")
+    part = F.pmod(F.xxhash64("id", "text_key"), F.lit(HOST_PARTS)).cast("int")
+    joined = found.withColumn("host_part", part).join(priors.select("*", copies), ["host", "host_part"], "left")
     fused = F.zip_with(F.zip_with("evidence", prior, lambda a, b: a + b), F.transform(names, said), lambda a, b: a + b)
     best = joined.withColumn("fused", fused).withColumn("top", F.array_max("fused"))
     mass = F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))

@@ -262,6 +262,42 @@ def test_texts_in_no_declared_language_are_rejected(spark):
     assert {r.key for r in kept} == {k for k, *_ in known}
 
 
+def test_language_evidence_is_fused_as_stated(spark):
+    """Votes, priors and declarations worked out one by one."""
+    rng, rows = random.Random(8), []
+    hosts = ["a.example.org", "b.example.org", "c.example.org", "shop.example.net", "alone", "x.y.example.com", None]
+    for i in range(160):
+        code = ("en", "fr", "de")[min(i % 5, 2)]
+        text = " ".join(rng.choices(WORDS[code], k=rng.choice([0, 1, 4, 40])))
+        rows.append((i, text or None, rng.choice([code, code.upper(), None, "fr", "zz" if i == 7 else code]), hosts[i % 7]))
+    rows += [rows[40], (900, "the house and " * 60_000, None, "alone")]
+    frame = spark.createDataFrame(rows, "key long, text string, lang string, host string")
+    model = language.fit_text_model(frame, "text", language.language_code(frame["lang"]))
+    assert model.languages == ["de", "en", "fr"]
+    found = {r.key: r for r in language.identify_languages(frame, "key", "text", frame["lang"], frame["host"], model=model).collect()}
+
+    counts, said = {}, []
+    for _, text, _, host in rows:
+        names = (host or "").split(".")
+        levels = ["all", ("suffix", names[-1]), ("domain", ".".join(names[-2:])), ("host", ".".join(names))]
+        evidence = 0.3 * model.evidence(text.encode()) if text else np.zeros(4)
+        said.append((levels, evidence))
+        for level in levels:
+            counts.setdefault(level, np.zeros(4))[evidence.argmax()] += len((text or "").replace(" ", "").encode()) >= 20
+    for (key, _, declared, _), (levels, evidence) in zip(rows, said, strict=True):
+        prior = (counts["all"] + 1) / (counts["all"] + 1).sum()
+        for above, level in zip([None, *levels[1:]], levels[1:], strict=False):
+            if above is None or counts[above].sum() != counts[level].sum():
+                prior = (counts[level] + 20 * prior) / (counts[level].sum() + 20)
+        fused = evidence + np.log(prior)
+        if declared and declared.lower() in model.languages:
+            right = [name == declared.lower() for name in model.languages]
+            fused += np.log([*np.where(right, 0.9, 0.05), 1 / 3])
+        chances = np.exp(fused - fused.max())
+        assert found[key].language == [*model.languages, None][fused.argmax()]
+        assert found[key].confidence == pytest.approx(1 / chances.sum(), rel=1e-6)
+
+
 def ordered_texts(n: int, seed: int) -> list[str]:
     """Made-up sentences whose kinds of words follow each other in a fixed order."""
     rng = random.Random(seed)
