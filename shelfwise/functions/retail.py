@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 
 
-def net_revenue() -> Column:
+def net_revenue(price: Column | str = "price", discount: Column | str = "discount", units: Column | str = "units_sold") -> Column:
     """price * (100 - discount) / 100 * units_sold, exact as decimal(37,4).
 
     The discount is a percent and is used as given, also outside 0-20.  NULL
     when any operand is NULL.
     """
-    return F.col("price") * (F.lit(100) - F.col("discount")) * F.col("units_sold") * F.lit(Decimal("0.01"))
+    price, discount, units = (F.col(c) if isinstance(c, str) else c for c in (price, discount, units))
+    return price * (F.lit(100) - discount) * units * F.lit(Decimal("0.01"))
 
 
 def gross_revenue() -> Column:

@@ -31,6 +31,19 @@ class Versions:
     retained: DataFrame
 
 
+def latest_values(order: Sequence[Column], values: Sequence[str], among: Column | None = None) -> Column:
+    """Aggregate: the ``values`` of a group's latest row as a struct, NULL if its
+    latest rows differ.  ``among`` limits it to the rows where it is true."""
+    vals = F.struct(*values).alias("v")
+
+    def row(order: Sequence[Column]) -> Column:
+        whole = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], vals)
+        return whole if among is None else F.when(among, whole)
+
+    low, high = F.min(row([F.lit(0) - o for o in order])), F.max(row(order))
+    return F.when(low["v"].eqNullSafe(high["v"]), high["v"])
+
+
 def latest_versions(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], values: Sequence[str]
 ) -> Versions:

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.retail import net_revenue
-from shelfwise.plans.warehouse import feed_candidates, merge_observation_corrections, reduce_versions
+from shelfwise.operators.versions import latest_values
+from shelfwise.plans.warehouse import VERSION_VALUES, observation_candidates, version_order
 from shelfwise.schema import OBSERVATION_COLUMNS, OBSERVATION_KEY
 from shelfwise.sources.feed import read_corrections, read_observations
 
 
 def restatement_revenue_impact(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per store and month with a changed key: keys added, removed and restated
-    by the corrections, and net revenue before and after them."""
+    by the corrections, and net revenue before and after them.
+
+    One aggregate per key keeps both its latest feed version and its latest
+    version of all.
+    """
     values = [c for c in OBSERVATION_COLUMNS if c not in OBSERVATION_KEY]
+    compared = [c for c in VERSION_VALUES if c not in OBSERVATION_KEY]
+    versions = observation_candidates(feed, corrections).groupBy(*OBSERVATION_KEY).agg(
+        latest_values(version_order(), compared, F.col("_src") == 0).alias("before"), latest_values(version_order(), compared).alias("after")
+    )
 
-    def side(current: DataFrame, name: str) -> DataFrame:
-        held = F.struct(F.struct(*values).alias("values"), net_revenue().alias("revenue"))
-        return current.select(*OBSERVATION_KEY, held.alias(name))
+    def side(name: str) -> Column:
+        price, discount, units = (F.col(f"{name}.{c}") for c in ("price", "discount", "units_sold"))
+        held = F.struct(F.struct(*[F.col(f"{name}.{c}").alias(c) for c in values]).alias("values"), net_revenue(price, discount, units).alias("revenue"))
+        return F.when(~F.col(f"{name}.is_void"), held).alias(name)
 
-    before = side(reduce_versions(feed_candidates(feed)).current, "before")
-    after = side(merge_observation_corrections(feed, corrections).current, "after")
+    both = versions.select(*OBSERVATION_KEY, side("before"), side("after"))
     was, now = F.col("before").isNotNull(), F.col("after").isNotNull()
     money = "decimal(38,4)"
-    per = before.join(after, OBSERVATION_KEY, "full").groupBy("store_id", F.trunc("date", "month").alias("month")).agg(
+    per = both.groupBy("store_id", F.trunc("date", "month").alias("month")).agg(
         F.count_if(now & ~was).alias("keys_added"),
         F.count_if(was & ~now).alias("keys_removed"),
         F.count_if(was & now & ~F.col("before.values").eqNullSafe(F.col("after.values"))).alias("keys_restated"),

@@ -269,7 +269,7 @@ def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Merging corrections.
 
-_VERSION_VALUES = FEED_COLUMNS + ["_src", "_cid", "is_void"]
+VERSION_VALUES = FEED_COLUMNS + ["_src", "_cid", "is_void"]
 
 
 def feed_candidates(feed: DataFrame) -> DataFrame:
@@ -308,7 +308,7 @@ def observation_candidates(feed: DataFrame, corrections: DataFrame | None = None
     return rows if corrections is None else rows.unionByName(correction_candidates(corrections))
 
 
-def _order():
+def version_order() -> list[Column]:
     return [F.unix_micros("ingested_at"), F.col("_src"), F.col("_cid")]
 
 
@@ -316,7 +316,7 @@ def reduce_versions(candidates: DataFrame, key: list[str] = OBSERVATION_KEY) ->
     """Latest version per key; a winning void removes the key.  ``key`` may
     lead with columns that follow from the observation key (a partition
     column); they are kept in ``retained`` only."""
-    v = latest_versions(candidates, key, _order(), _VERSION_VALUES)
+    v = latest_versions(candidates, key, version_order(), VERSION_VALUES)
     current = v.current.where(~F.col("is_void")).select(*FEED_COLUMNS)
     conflicts = v.conflicts.select(*OBSERVATION_KEY, "top_order")
     return Versions(current=current, conflicts=conflicts, retained=v.retained)
