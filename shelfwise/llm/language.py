@@ -82,13 +82,11 @@ class TextModel:
         return total
 
 
-def fit_text_model(
-    labelled: DataFrame, text_col: str, language: Column, least_texts: int = 5, least_share: float = 1e-5
-) -> TextModel:
+def fit_text_model(labelled: DataFrame, text_col: str, language: Column, least_texts: int = 5) -> TextModel:
     """Count the trigrams of all texts by their declared language.
 
-    A code that fewer than ``least_texts`` texts or ``least_share`` of them
-    declare is taken for a slip, not a language.
+    A code that fewer than ``least_texts`` texts declare is taken for a slip, not
+    a language; in a small corpus, fewer than one in 200 texts.
 
     Each language is smoothed by letters in no order, so a trigram that it lacks
     speaks for no language; a twentieth at least, for the names and codes that
@@ -119,7 +117,7 @@ def fit_text_model(
     # One number for each code and bucket or byte at most, then the number of texts.
     found = rows.mapInArrow(count, "code string, bucket int, n long").groupBy("code", "bucket").agg(F.sum("n").alias("n")).toPandas()
     texts = found[found["bucket"] == BUCKETS + 256].set_index("code")["n"]
-    languages = sorted(texts.index[texts >= max(least_texts, least_share * texts.sum())])
+    languages = sorted(texts.index[texts >= min(least_texts, texts.sum() / 200)])
     found = found[found["code"].isin(languages) & (found["bucket"] < BUCKETS + 256)]
     table = np.zeros((BUCKETS + 256, len(languages)))
     table[found["bucket"], np.searchsorted(languages, found["code"])] = found["n"]

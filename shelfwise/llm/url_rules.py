@@ -127,7 +127,8 @@ def judge_urls(
     url_col: str = "url",
     default: str = "allow",
 ) -> DataFrame:
-    """The longest fitting rule and the verdict for every row of ``pages``.
+    """The longest fitting rule and the verdict for every row of ``pages``.  Of
+    equally long ones, the last in code-point order counts.
 
     ``rules`` has ``rule`` (host and path) and ``verdict`` (allow or block); a
     rule given both ways blocks, and null rules are ignored.  Returns the id,

@@ -25,3 +25,19 @@ def test_stages_keep_clean_documents_only(spark):
         assert docs.columns == frame.columns
     assert {r.doc_id for r in docs.collect()} == set(range(40))
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(range(40))
+
+
+def test_empty_and_odd_tables(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, id string, vote int"
+    folder = new_work_dir(spark, "test-empty-pipeline")
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
+    # Made up: a null in every column, and rows that stand there twice.
+    words = "the green house stands near the river and nobody walks through its garden in summer"
+    rows = [(None, words, None, None, None, None, None), (1, words + " today", "en", "src", 9, "a", 1), (1, words + " today", "en", "src", 9, "a", 1), (2, None, "en", None, 0, "b", 2)]
+    odd = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        odd = stage(spark, odd, folder)
+    kept = [r.doc_id for r in odd.collect()]
+    assert kept.count(1) == 1 and 2 not in kept

@@ -223,6 +223,19 @@ def test_contamination_matches_brute_force(spark, block_bytes):
         assert words(cut[doc]) == [x for i, x in enumerate(w) if i not in set(hit)]
 
 
+def test_contamination_of_repeated_and_long_documents(spark):
+    """A passage at the far end of a long text, in a document that stands there twice."""
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = [(1, "word " * 500_000 + passage), (1, "word " * 500_000 + passage), (2, "word " * 500_000), (3, passage[:20]), (3, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage), (7, passage)], "item_id long, text string")
+    found = contamination.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.n_words, sum(n for _, n in r.hits), list(r["items"])) for r in found) == [
+        (1, 500_012, 12, ["7"]), (1, 500_012, 12, ["7"]), (2, 500_000, 0, []), (3, 7, 0, []), (3, 12, 12, ["7"]),
+    ]
+    assert sorted(len(r.text) for r in contamination.decontaminate(docs, items).collect()) == [20, 2_500_000]
+
+
 def sentences(code: str, n: int, seed: int) -> list[str]:
     rng = random.Random(seed)
     return [" ".join(rng.choices(WORDS[code], k=12)) for _ in range(n)]
@@ -245,6 +258,14 @@ def test_language_by_text_host_and_declaration(spark):
     assert set(found) - kept == {"told", "none"}
 
 
+def test_rare_codes_are_slips(spark):
+    rows = [(c, t) for c in ("en", "fr") for t in sentences(c, 600, 1)] + [("xx", "the house")] * 4 + [("de", t) for t in sentences("de", 5, 1)]
+    frame = spark.createDataFrame(rows, "lang string, text string")
+    assert language.fit_text_model(frame, "text", frame["lang"]).languages == ["de", "en", "fr"]
+    small = frame.where("lang = 'xx'")
+    assert language.fit_text_model(small, "text", small["lang"]).languages == ["xx"]
+
+
 def test_texts_in_no_declared_language_are_rejected(spark):
     rng = random.Random(3)
     columns = "key string, text string, lang string, host string"
@@ -273,7 +294,8 @@ def test_language_evidence_is_fused_as_stated(spark):
     rows += [rows[40], (900, "the house and " * 60_000, None, "alone")]
     frame = spark.createDataFrame(rows, "key long, text string, lang string, host string")
     model = language.fit_text_model(frame, "text", language.language_code(frame["lang"]))
-    assert model.languages == ["de", "en", "fr"]
+    assert model.languages == ["de", "en", "fr", "zz"]
+    model = language.TextModel(model.languages[:3], model.weights[:, [0, 1, 2, 4]])
     found = {r.key: r for r in language.identify_languages(frame, "key", "text", frame["lang"], frame["host"], model=model).collect()}
 
     counts, said = {}, []

@@ -68,6 +68,15 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_url_rules_of_equal_length_and_long_addresses(spark):
+    rules = spark.createDataFrame([("a.org/b", "allow"), ("org/b.x", "block"), ("a.org/b", "allow")], "rule string, verdict string")
+    urls = ["http://a.org/b.x", "http://a.org/b.y", "http://a.org/b" + "/long" * 300_000, f"http://{'sub.' * 5000}a.org/b"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls * 2)], "page_id int, url string")
+    got = sorted((r.page_id, r.rule, r.verdict, len(r.path)) for r in url_rules.judge_urls(pages, rules).collect())
+    expected = [("org/b.x", "block", 4), ("a.org/b", "allow", 4), ("a.org/b", "allow", 1_500_002), ("a.org/b", "allow", 2)]
+    assert got == [(i, *row) for i, row in enumerate(expected * 2)]
+
+
 def test_cascade_is_exact(spark):
     """Enough keys that the first filter lets some unlisted ones through."""
     keys = spark.range(60_000).selectExpr("concat('host', id, '/') AS key", "id % 5 = 0 AS listed")
@@ -105,6 +114,17 @@ def test_conversations_read_back(spark):
     assert chat.format_conversations(frame.limit(0)).count() == 0
 
 
+def test_conversations_with_repeated_and_long_turns(spark):
+    long = "a <|end|> \\\n" * 100_000
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", long), (1, 1, "assistant", long), (1, 2, "user", "hi"), (1, 2, "user", "hi")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    done = chat.format_conversations(frame)
+    assert [tuple(t) for t in done.select(chat.read_turns(done["formatted"])).first()[0]] == [r[2:] for r in rows]
+    digest = chat.conversation_digests(frame).first()
+    assert (digest.n_turns, digest.loss_chars) == (5, 2 * len(long))
+    assert digest.loss_sha256 == hashlib.sha256((long * 2).encode()).hexdigest()
+
+
 def page_rows() -> list[tuple]:
     rng = random.Random(1)
     bodies = ["".join(rng.choices("<p>abc é\r\n\r\n", k=rng.randint(100, 900))) for _ in range(60)]
@@ -130,6 +150,16 @@ def test_archives_round_trip(spark):
     assert archives.read_archives(spark, f"{folder}-none/archives").count() == 0
 
 
+def test_archives_hold_very_long_pages(spark):
+    bodies = ["<p>é long page</p>" * 400_000, "x" * 100]
+    pages = spark.createDataFrame([(i, "http://x.org/", bodies[i % 2]) for i in range(4)], "page_id long, url string, html string")
+    folder = new_work_dir(spark, "test-long-pages")
+    archives.write_archives(pages, folder, file_bytes=1000)
+    got = {r.record_id.removeprefix(archives.PAGE_URN): r for r in archives.read_archives(spark, f"{folder}/archives").collect()}
+    assert [got[str(i)].record_type for i in range(4)] == ["response", "response", "revisit", "revisit"]
+    assert bytes(got["0"].payload) == bodies[0].encode() and got["2"].payload_digest == got["0"].payload_digest
+
+
 def test_damaged_records_are_reported():
     """Bytes damaged here on purpose."""
     good = archives.record(1, "http://x.org/", b"payload", None, "2020-01-01T00:00:00Z")
