@@ -3,6 +3,9 @@
 Each stage reads what the one before it kept, and is written before the next
 one starts.  Run on a folder with ``documents.parquet`` and
 ``benchmark.parquet``.
+
+An empty table stays empty in every stage.  Null ids, labels and sources are
+allowed everywhere; further columns are kept until the last stage.
 """
 
 from __future__ import annotations
@@ -17,22 +20,30 @@ from shelfwise.sources.workspace import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters or with a language that stays uncertain."""
+    """Drop documents without letters or with a language that stays uncertain.
+
+    Null and empty texts have no letters, so they go.  Repeated rows share their fate."""
     return keep_identified(docs, "doc_id", "text", docs["lang"], docs["source"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Repeated rows are copies: one stays.  A document without an id stays only if
+    its group has no other."""
     return keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage, all copies alike.  Benchmark
+    items without text match nothing."""
     return decontaminate(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 1024 tokens."""
+    """Pack the remaining documents into sequences of 1024 tokens.
+
+    Longer documents are cut, none is left out; a null text counts as empty."""
     return packed_documents(docs)
 
 

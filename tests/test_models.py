@@ -188,6 +188,24 @@ def test_product_demand_clusters_cover_every_product(spark, sf001):
     assert all(1 <= r["peak_month"] <= 12 for r in got if r["peak_month"] is not None)
 
 
+def test_clusters_recover_planted_profiles(spark):
+    """Made-up products of four kinds: sold in winter, in summer, evenly, and evenly in bulk."""
+    import datetime as dt
+
+    rng, rows = np.random.default_rng(2), []
+    for kind in range(4):
+        for n in range(12):
+            for month in range(1, 13):
+                peak = {0: month in (12, 1, 2), 1: month in (6, 7, 8)}.get(kind, False)
+                units = (20 + 80 * peak) * (40 if kind == 3 else 1) * rng.uniform(0.9, 1.1)
+                rows.append((dt.date(2022, month, 3), f"P{kind}-{n}", int(units)))
+    got = demand.product_demand_clusters(spark.createDataFrame(rows, "date date, product_id string, units_sold int")).collect()
+    kinds = {}
+    for r in got:
+        kinds.setdefault(r["cluster"], set()).add(r["product_id"][:2])
+    assert len(got) == 48 and sorted(map(len, kinds.values())) == [1, 1, 1, 1]
+
+
 def test_pool_based_selection_ranks_by_disagreement(spark, sf001):
     got = demand.pool_based_sample_selection_job(spark, sf001).collect()
     assert [r["selection_rank"] for r in got] == list(range(1, len(got) + 1))
