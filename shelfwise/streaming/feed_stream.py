@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -219,3 +219,57 @@ def stream_landing_lag_monitor(
 def stream_landing_lag_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "landing_lag_stream")
     return stream_landing_lag_monitor(spark, table_path(source_dir, "daily_observations"), work)
+
+
+# Bursts of each feed's landing files and the pauses between them.
+
+SESSION_COLUMNS = ["feed", "burst_start", "burst_end", "n_rows", "n_files", "pause_before_minutes"]
+
+
+def landing_bursts(rows: DataFrame, pause_minutes: int) -> DataFrame:
+    """One row per burst: rows of a feed that land less than ``pause_minutes``
+    apart.  A feed is the folder above the folders of its landing days."""
+    feed = F.regexp_replace("source_file", r"/[^/]*/[^/]*$", "").alias("feed")
+    burst = F.session_window("ingested_at", f"{pause_minutes} minutes").alias("burst")
+    return rows.groupBy(feed, burst).agg(
+        F.max("ingested_at").alias("burst_end"), F.count(F.lit(1)).alias("n_rows"), F.collect_set("source_file").alias("_files")
+    ).select("feed", F.col("burst.start").alias("burst_start"), "burst_end", "n_rows", F.size("_files").alias("n_files"))
+
+
+def with_pauses(bursts: DataFrame) -> DataFrame:
+    """Minutes since the feed's burst before, NULL for its first."""
+    before = F.lag("burst_end").over(Window.partitionBy("feed").orderBy("burst_start"))
+    minutes = ((F.unix_micros("burst_start") - F.unix_micros(before)) / 60_000_000).cast("double")
+    return bursts.withColumn("pause_before_minutes", F.round(minutes, 2)).select(*SESSION_COLUMNS)
+
+
+def stream_landing_sessions(
+    spark: SparkSession, landing: str, work: str, pause_minutes: int = 120, late_hours: int = 24, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Bursts that are over, from the stream's session windows.
+
+    A burst is written once, when rows ``late_hours`` younger than its end have
+    landed; until then it stays in the stream's state, which holds open bursts
+    only.  A batch that runs again replaces its own folder.
+    """
+    result = f"{work}/bursts"
+    bursts = landing_bursts(read_feed_stream(spark, landing, max_files_per_trigger).withWatermark("ingested_at", f"{late_hours} hours"), pause_minutes)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
+
+    query = (
+        bursts.writeStream.outputMode("append").foreachBatch(process)
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    try:
+        return with_pauses(spark.read.schema(bursts.schema).parquet(result))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return with_pauses(landing_bursts(spark.createDataFrame([], FEED_SCHEMA), pause_minutes))
+
+
+def stream_landing_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_landing_sessions(spark, table_path(source_dir, "daily_observations"), new_work_dir(spark, "landing_sessions"))

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +184,33 @@ def test_reading_opens_only_current_batches(spark):
     replaced = months.replaced_batches(spark, table)
     assert len(replaced) == 4 and all(os.path.isdir(folder) for folder in replaced)
     assert not any(folder in file for folder in replaced for file in current.inputFiles())
+
+
+def test_landing_sessions(spark, data_root):
+    """Every burst that a later one closes is there once, whatever the order and number of files."""
+    source = os.path.join(data_root, "sf0.01")
+    times = duckdb.sql(f"SELECT epoch_us(ingested_at), source_file FROM '{source}/daily_observations.parquet'").fetchall()
+    latest, by_feed = max(t[0] for t in times), {}
+    for at, name in sorted(times):
+        bursts = by_feed.setdefault(os.path.dirname(os.path.dirname(name)), [])
+        if not bursts or at - bursts[-1][1] >= 7_200_000_000:
+            bursts.append([at, at, 0, set()])
+        bursts[-1][1] = at
+        bursts[-1][2] += 1
+        bursts[-1][3].add(name)
+    over = latest - (2 + 24) * 3_600_000_000
+    expected = sorted((feed, b[0], b[1], b[2], len(b[3])) for feed, bursts in by_feed.items() for b in bursts if b[1] <= over)
+    found = feed_stream.stream_landing_sessions_job(spark, source)
+    micros = [F.unix_micros(c) for c in ("burst_start", "burst_end")]
+    assert sorted(map(tuple, found.select("feed", *micros, "n_rows", "n_files").collect())) == expected
+    pauses = [r[0] for r in found.select("pause_before_minutes").collect()]
+    assert pauses.count(None) == len(by_feed) > 5 and min(p for p in pauses if p is not None) >= 120
+
+    landing, work = (tempfile.mkdtemp(prefix="sessions-") for _ in range(2))
+    rows = read_observations(spark, source).where("ingested_at < '2022-04-01'").repartitionByRange(6, "ingested_at")
+    rows.write.mode("overwrite").parquet(landing)
+    first = feed_stream.stream_landing_sessions(spark, landing, work, max_files_per_trigger=2).count()
+    read_observations(spark, source).where("ingested_at >= '2022-04-01' AND ingested_at < '2022-05-01'").write.mode("append").parquet(landing)
+    again = feed_stream.stream_landing_sessions(spark, landing, work)
+    got = sorted(map(tuple, again.select("feed", *micros, "n_rows", "n_files").collect()))
+    assert first < len(got) == len(set(got)) and set(got) <= set(expected)
