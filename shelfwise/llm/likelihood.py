@@ -37,11 +37,12 @@ ROUNDS = 6
 SPAN = 512  # weights that travel as one row
 Weights = dict[str, np.ndarray]
 
-# ASCII characters but letters and digits end a word, and so do these wider marks.
+# ASCII characters but letters and digits end a word, and so do the marks of
+# Latin-1, general punctuation, CJK punctuation and full-width forms.
 BREAKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-WIDE_BREAKS = re.compile("[ -¿ -⁯　-〿＀-／]")
-# Scripts written without spaces: each character is a word.
-UNSPACED = re.compile("[฀-໿぀-ヿ㐀-鿿豈-﫿]")
+WIDE_BREAKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f\uff00-\uff0f]")
+# Thai, Lao, kana and Han are written without spaces: each character is a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 
 
 def word_ids(text: str | None) -> np.ndarray:
