@@ -21,7 +21,9 @@ def restatement_revenue_impact(feed: DataFrame, corrections: DataFrame) -> DataF
     """
     values = [c for c in OBSERVATION_COLUMNS if c not in OBSERVATION_KEY]
     compared = [c for c in VERSION_VALUES if c not in OBSERVATION_KEY]
-    versions = observation_candidates(feed, corrections).groupBy(*OBSERVATION_KEY).agg(
+    # Dealt out first, so that one copy of each row is shuffled and sorted once.
+    candidates = observation_candidates(feed, corrections).repartition("store_id", "product_id")
+    versions = candidates.groupBy(*OBSERVATION_KEY).agg(
         latest_values(version_order(), compared, F.col("_src") == 0).alias("before"), latest_values(version_order(), compared).alias("after")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfwise.plans import series_models, warehouse
+from shelfwise.plans import reconciliation, series_models, warehouse
 from shelfwise.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 
 
@@ -33,3 +33,7 @@ def test_versions_are_reduced_after_one_shuffle(spark):
 def test_series_need_no_further_shuffle(spark):
     current = warehouse.merge_observation_corrections(*empty_tables(spark)).current
     assert len(shuffles(series_models.demand_change_points(current))) == 1
+
+
+def test_restatements_are_compared_after_the_shuffle(spark):
+    assert not aggregates_below_last_shuffle(reconciliation.restatement_revenue_impact(*empty_tables(spark)))
