@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from shelfwise.plans import reconciliation, series_models, warehouse
 from shelfwise.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 
@@ -37,3 +39,19 @@ def test_series_need_no_further_shuffle(spark):
 
 def test_restatements_are_compared_after_the_shuffle(spark):
     assert not aggregates_below_last_shuffle(reconciliation.restatement_revenue_impact(*empty_tables(spark)))
+
+
+def test_stored_versions_give_current_rows_and_conflicts(spark, tmp_path):
+    # Made-up rows: P1 was restated, P2 has two differing rows of one time, P3 a repeated row.
+    at = [dt.datetime(2022, 1, 2, hour) for hour in (1, 2)]
+    rows = [("P1", 5, at[0]), ("P1", 6, at[1]), ("P2", 1, at[0]), ("P2", 2, at[0]), ("P3", 7, at[0]), ("P3", 7, at[0])]
+    feed = spark.createDataFrame(
+        [tuple({"date": dt.date(2022, 1, 1), "store_id": "S1", "product_id": p, "units_sold": n, "ingested_at": t}.get(c) for c in FEED_SCHEMA.names) for p, n, t in rows],
+        FEED_SCHEMA,
+    )
+    reduced = warehouse.reduce_versions(warehouse.feed_candidates(feed))
+    reduced.retained.write.parquet(f"{tmp_path}/versions")
+    stored = warehouse._stored_versions(spark.read.parquet(f"{tmp_path}/versions"))
+    for versions in (reduced, stored):
+        assert sorted((r.product_id, r.units_sold) for r in versions.current.collect()) == [("P1", 6), ("P3", 7)]
+        assert [r.product_id for r in versions.conflicts.collect()] == ["P2"]
