@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelfwise.plans import reconciliation, series_models, warehouse
-from shelfwise.schema import CORRECTION_SCHEMA, FEED_SCHEMA
+from shelfwise.schema import CORRECTION_SCHEMA, FEED_SCHEMA, OBSERVATION_KEY
 
 
 def plan_lines(df):
@@ -55,3 +57,15 @@ def test_stored_versions_give_current_rows_and_conflicts(spark, tmp_path):
     for versions in (reduced, stored):
         assert sorted((r.product_id, r.units_sold) for r in versions.current.collect()) == [("P1", 6), ("P3", 7)]
         assert [r.product_id for r in versions.conflicts.collect()] == ["P2"]
+
+def test_days_of_a_series_are_stored_together(spark, tmp_path):
+    days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
+    rows = [(day, "S1", product) for day in days for product in ("P1", "P2", "P3")]
+    feed = spark.createDataFrame(rows, "date date, store_id string, product_id string").select(
+        *[F.col(f.name) if f.name in OBSERVATION_KEY else F.lit(dt.datetime(2022, 1, 5) if f.name == "ingested_at" else None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA]
+    )
+    warehouse.upsert_versions(spark, f"{tmp_path}/versions", warehouse.feed_candidates(feed))
+    files = spark.read.parquet(f"{tmp_path}/versions/data").select("product_id", "date", F.input_file_name().alias("file")).collect()
+    for file in {r.file for r in files}:
+        stored = [(r.product_id, r.date) for r in files if r.file == file]
+        assert stored == sorted(stored)
