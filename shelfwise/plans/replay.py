@@ -58,7 +58,8 @@ def reorder_policy_backtest(
         F.array_sort(F.collect_list(F.struct("date", "units"))).alias("seen"),
         F.count_if(F.col("inventory_level") < F.col("units_sold")).alias("observed_stockout_days"),
     ]
-    series = series_policy(reduce_versions(feed_candidates(feed)).current, extra, lead_days, z, order_cost, holding_cost)
+    current = reduce_versions(feed_candidates(feed)).current
+    series = series_policy(current, extra, lead_days, z, order_cost, holding_cost)
     policy = series.select(
         *SERIES, "total", "observed_stockout_days", _daily_demand(F.col("seen")).alias("demand"),
         # Stock is whole, so being down to the point means being down to its whole part.

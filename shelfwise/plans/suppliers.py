@@ -156,7 +156,9 @@ def purchase_commitment_value_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def late_delivery_stockouts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_delivery_stockouts(current_observations(spark, source_dir), *_orders_and_deliveries(spark, source_dir))
+    return late_delivery_stockouts(
+        current_observations(spark, source_dir), *_orders_and_deliveries(spark, source_dir)
+    )
 
 
 def stock_age_job(spark: SparkSession, source_dir: str) -> DataFrame:

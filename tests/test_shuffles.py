@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import reconciliation, series_models, warehouse
-from shelfwise.schema import CORRECTION_SCHEMA, FEED_SCHEMA, OBSERVATION_KEY
+from shelfwise.plans import alerts, demand, pricing, products, reconciliation, replay, replenishment, series_models, substitutes, suppliers, warehouse
+from shelfwise.schema import CORRECTION_SCHEMA, DELIVERY_SCHEMA, FEED_SCHEMA, OBSERVATION_KEY, ORDER_SCHEMA
+from shelfwise.streaming import feed_stream
 
 
 def plan_lines(df):
@@ -58,6 +61,52 @@ def test_stored_versions_give_current_rows_and_conflicts(spark, tmp_path):
         assert sorted((r.product_id, r.units_sold) for r in versions.current.collect()) == [("P1", 6), ("P3", 7)]
         assert [r.product_id for r in versions.conflicts.collect()] == ["P2"]
 
+
+def made_up_feed(spark, rows):
+    """Feed rows of product, units, weather, price and landing hour, all of one store and day."""
+    names = ("product_id", "units_sold", "weather_condition", "price", "ingested_at")
+    day = {"date": dt.date(2022, 1, 1), "store_id": "S1"}
+    return spark.createDataFrame(
+        [tuple((day | dict(zip(names, (*row[:-1], dt.datetime(2022, 1, 2, row[-1])), strict=True))).get(c) for c in FEED_SCHEMA.names) for row in rows], FEED_SCHEMA
+    )
+
+
+def test_chosen_columns_keep_conflicts_in_the_others(spark):
+    one, two = Decimal("1.00"), Decimal("2.00")
+    # P1 was restated, P2 repeats, P3 differs in its weather only, P4 in where a value is missing, P5 in its units.
+    rows = [("P1", 5, "Sunny", one, 1), ("P1", 6, "Rainy", one, 2), ("P2", 7, None, one, 1), ("P2", 7, None, one, 1), ("P3", 1, "Sunny", one, 1), ("P3", 1, "Rainy", one, 1)]
+    rows += [("P4", 3, None, two, 1), ("P4", 3, "Sunny", None, 1), ("P4", 3, None, None, 1), ("P5", 3, None, two, 1), ("P5", 4, None, two, 1)]
+    candidates = warehouse.feed_candidates(made_up_feed(spark, rows))
+    whole, chosen = warehouse.reduce_versions(candidates), warehouse.reduce_versions(candidates, columns=["units_sold"])
+    assert chosen.current.columns == [*OBSERVATION_KEY, "units_sold"]
+    assert sorted((r.product_id, r.units_sold) for r in chosen.current.collect()) == [("P1", 6), ("P2", 7)]
+    assert sorted(whole.current.select(*chosen.current.columns).collect()) == sorted(chosen.current.collect())
+    assert sorted(whole.conflicts.collect()) == sorted(chosen.conflicts.collect())
+
+
+JOBS = {
+    "substitute_products": substitutes.substitute_products_job,
+    "understock_transfers": replenishment.understock_transfers_job,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_source(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    schemas = {"daily_observations": FEED_SCHEMA, "observation_corrections": CORRECTION_SCHEMA, "purchase_orders": ORDER_SCHEMA, "supplier_deliveries": DELIVERY_SCHEMA}
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_only_needed_columns_are_shuffled(spark, empty_source, name):
+    plan = JOBS[name](spark, empty_source)._jdf.queryExecution().executedPlan().toString()
+    assert "min(struct" in plan
+    # The landing file tells copies from conflicts, so it is hashed, but not compared after the shuffle.
+    assert not [line for line in plan.splitlines() if "min(struct" in line and "source_file" in line]
+
+
 def test_days_of_a_series_are_stored_together(spark, tmp_path):
     days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
     rows = [(day, "S1", product) for day in days for product in ("P1", "P2", "P3")]
