@@ -107,6 +107,13 @@ def test_only_needed_columns_are_shuffled(spark, empty_source, name):
     assert not [line for line in plan.splitlines() if "min(struct" in line and "source_file" in line]
 
 
+def test_only_needed_columns_are_stored(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(demand, "new_work_dir", lambda *_: f"{tmp_path}/forecast")
+    feed = made_up_feed(spark, [("P1", 5, "Sunny", Decimal("1.00"), 1), ("P2", 6, "Sunny", Decimal("2.00"), 1)])
+    demand.demand_forecast_model(feed)
+    assert spark.read.parquet(f"{tmp_path}/forecast").columns == [*OBSERVATION_KEY, "units_sold", "demand_forecast"]
+
+
 def test_days_of_a_series_are_stored_together(spark, tmp_path):
     days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
     rows = [(day, "S1", product) for day in days for product in ("P1", "P2", "P3")]
