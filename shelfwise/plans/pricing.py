@@ -64,7 +64,7 @@ def optimal_price_recommendation(feed: DataFrame) -> DataFrame:
     tells how sure the reaction is.  One pass sums each store's month; all
     else follows from these sums.
     """
-    current = reduce_versions(feed_candidates(feed)).current
+    current = reduce_versions(feed_candidates(feed), columns=["units_sold", "price", "discount"]).current
     usable = current.where("units_sold >= 0 AND price > 0 AND discount BETWEEN 0 AND 99").select(
         "product_id", "store_id", F.trunc("date", "month").alias("month"), F.col("units_sold").cast("double").alias("y"),
         (F.col("price") * (100 - F.col("discount")) / 100).cast("double").alias("x"),
