@@ -56,7 +56,8 @@ def _run(stream: DataFrame, process, checkpoint: str) -> None:
 
 
 def _months(batch: DataFrame) -> list[str]:
-    # Bounded by the calendar months a batch covers.
+    # Bounded by the calendar months a batch covers.  It reads few columns of the landed
+    # files: keeping whole batches in memory or on disk for it would cost more.
     return [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect() if r[0] is not None]
 
 
@@ -154,12 +155,11 @@ def stream_understock_alerts(
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         s = batch.sparkSession
-        rows = feed_candidates(batch).cache()
+        rows = feed_candidates(batch)
         months = _months(rows)
         if months:
             upsert_versions(s, versions, rows)
             _replace_result(understock_alerts(read_versions(s, versions, months).current), alerts, months)
-        rows.unpersist()
 
     _run(read_feed_stream(spark, landing, max_files_per_trigger), process, f"{work}/checkpoint")
     empty = understock_alerts(spark.createDataFrame([], FEED_SCHEMA))

@@ -116,6 +116,20 @@ def test_only_needed_columns_are_stored(spark, monkeypatch, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/forecast").columns == [*OBSERVATION_KEY, "units_sold", "demand_forecast"]
 
 
+@pytest.mark.parametrize("stream", [feed_stream.stream_understock_alerts])
+def test_batches_are_not_kept(spark, monkeypatch, tmp_path, stream):
+    made_up_feed(spark, [("P1", 5, "Sunny", Decimal("1.00"), 1)]).write.parquet(f"{tmp_path}/landed")
+    kept, upsert = [], feed_stream.upsert_versions
+
+    def watched(session, table, rows):
+        kept.append(rows.storageLevel.useMemory or rows.storageLevel.useDisk)
+        return upsert(session, table, rows)
+
+    monkeypatch.setattr(feed_stream, "upsert_versions", watched)
+    stream(spark, f"{tmp_path}/landed", f"{tmp_path}/work")
+    assert kept == [False]
+
+
 def test_days_of_a_series_are_stored_together(spark, tmp_path):
     days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
     rows = [(day, "S1", product) for day in days for product in ("P1", "P2", "P3")]
