@@ -118,12 +118,11 @@ def stream_store_daily_revenue(
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         s = batch.sparkSession
-        rows = feed_candidates(batch.where(on_time(late_hours))).cache()
+        rows = feed_candidates(batch.where(on_time(late_hours)))
         months = _months(rows)
         if months:
             upsert_versions(s, versions, rows)
             _replace_result(store_daily_revenue(read_versions(s, versions, months).current), result, months)
-        rows.unpersist()
 
     _run(read_feed_stream(spark, landing, max_files_per_trigger), process, f"{work}/checkpoint")
     empty = store_daily_revenue(spark.createDataFrame([], FEED_SCHEMA))

@@ -116,7 +116,7 @@ def test_only_needed_columns_are_stored(spark, monkeypatch, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/forecast").columns == [*OBSERVATION_KEY, "units_sold", "demand_forecast"]
 
 
-@pytest.mark.parametrize("stream", [feed_stream.stream_understock_alerts])
+@pytest.mark.parametrize("stream", [feed_stream.stream_understock_alerts, feed_stream.stream_store_daily_revenue])
 def test_batches_are_not_kept(spark, monkeypatch, tmp_path, stream):
     made_up_feed(spark, [("P1", 5, "Sunny", Decimal("1.00"), 1)]).write.parquet(f"{tmp_path}/landed")
     kept, upsert = [], feed_stream.upsert_versions
