@@ -20,7 +20,7 @@ def store_product_reorder_alerts(feed: DataFrame, lead_days: int = 7) -> DataFra
     A series has one current row per day, so its window is bounded by the
     days observed.
     """
-    current = reduce_versions(feed_candidates(feed)).current
+    current = reduce_versions(feed_candidates(feed), columns=["inventory_level", "units_sold"]).current
     series = Window.partitionBy(*SERIES)
     point = rounded_quotient(F.sum("units_sold").over(series) * lead_days, F.count("units_sold").over(series))
     closing = F.col("inventory_level") - F.col("units_sold")
