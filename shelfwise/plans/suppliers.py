@@ -157,7 +157,7 @@ def purchase_commitment_value_job(spark: SparkSession, source_dir: str) -> DataF
 
 def late_delivery_stockouts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_delivery_stockouts(
-        current_observations(spark, source_dir), *_orders_and_deliveries(spark, source_dir)
+        current_observations(spark, source_dir, ["inventory_level", "units_sold"]), *_orders_and_deliveries(spark, source_dir)
     )
 
 
