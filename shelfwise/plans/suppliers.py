@@ -162,4 +162,4 @@ def late_delivery_stockouts_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stock_age_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stock_age(current_observations(spark, source_dir), *_orders_and_deliveries(spark, source_dir))
+    return stock_age(current_observations(spark, source_dir, ["inventory_level"]), *_orders_and_deliveries(spark, source_dir))
