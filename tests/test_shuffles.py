@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import versions
 from shelfwise.plans import alerts, demand, pricing, products, reconciliation, replay, replenishment, series_models, substitutes, suppliers, warehouse
 from shelfwise.schema import CORRECTION_SCHEMA, DELIVERY_SCHEMA, FEED_SCHEMA, OBSERVATION_KEY, ORDER_SCHEMA
 from shelfwise.streaming import feed_stream
@@ -147,3 +148,22 @@ def test_days_of_a_series_are_stored_together(spark, tmp_path):
     for file in {r.file for r in files}:
         stored = [(r.product_id, r.date) for r in files if r.file == file]
         assert stored == sorted(stored)
+
+
+def dated_feed(spark, days, products):
+    """Made-up feed rows of one store: each product sells another number of units on each day."""
+    rows = [(day, "S1", f"P{p:03d}", 3 * p + n % 7, 3 * p) for n, day in enumerate(days) for p in range(products)]
+    known = spark.createDataFrame(rows, "date date, store_id string, product_id string, units_sold int, demand_forecast int")
+    return known.select(
+        *[(F.col(f.name) if f.name in known.columns else F.lit(dt.datetime(2024, 1, 5) if f.name == "ingested_at" else None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA]
+    )
+
+
+def test_larger_batches_are_sorted_in_more_pieces(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 20, raising=False)
+    feed = dated_feed(spark, [dt.date(2022, month, day) for month in (1, 2) for day in range(1, 6)], 80)
+    for _ in range(2):  # the second time, as many stored rows are merged
+        stored = warehouse.upsert_versions(spark, f"{tmp_path}/versions", warehouse.feed_candidates(feed)).current
+        assert sorted(stored.collect()) == sorted(feed.collect())
+        sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 800 and max(sizes) <= 40
