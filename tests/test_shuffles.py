@@ -167,3 +167,22 @@ def test_larger_batches_are_sorted_in_more_pieces(spark, monkeypatch, tmp_path):
         assert sorted(stored.collect()) == sorted(feed.collect())
         sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
         assert sum(sizes) == 800 and max(sizes) <= 40
+
+
+def test_bias_of_a_series_needs_no_shuffled_join(spark, monkeypatch):
+    plans, features = [], demand._features
+
+    def watched(*args):
+        plans.append(features(*args)._jdf.queryExecution().executedPlan().toString())
+        return features(*args)
+
+    monkeypatch.setattr(demand, "_features", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        days = [dt.date(year, 1, day) for year in (2022, 2023) for day in range(1, 15)]
+        chosen = demand.pool_based_sample_selection(dated_feed(spark, days, 5), budget=10)
+        assert chosen.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and not [plan for plan in plans if "hashpartitioning" in plan]
